@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpulse.plans.topic import DECODE_ORDERS_SQL
+
 GROUP = ["ds", "product_id", "retailer_id", "order_status"]
 MEASURES = {
     "avg_real_shipping_days": "real_shipping_days",
@@ -75,36 +77,31 @@ def daily_aggregates_int_avg(countable: DataFrame) -> DataFrame:
     )
 
 
-DAILY_AGGREGATES_SQL = """
-with rec as (
-  select distinct on (topic_partition, msg_offset) msg_value
-  from order_messages
-),
-ev as (
-  select
-    try_cast(json_extract(msg_value, '$.product_id') as bigint) as product_id,
-    try_cast(json_extract(msg_value, '$.retailer_id') as bigint) as retailer_id,
-    json_extract_string(msg_value, '$.status') as status,
-    json_extract_string(msg_value, '$.order_date') as order_date,
-    case when json_type(msg_value, '$.real_shipping_days') in ('UBIGINT', 'BIGINT')
-         then cast(json_extract(msg_value, '$.real_shipping_days') as int) end as real_shipping_days,
-    case when json_type(msg_value, '$.scheduled_shipping_days') in ('UBIGINT', 'BIGINT')
-         then cast(json_extract(msg_value, '$.scheduled_shipping_days') as int) end as scheduled_shipping_days,
-    case when json_type(msg_value, '$.late_risk') in ('UBIGINT', 'BIGINT')
-         then cast(json_extract(msg_value, '$.late_risk') as int) end as late_risk,
-    case when json_type(msg_value, '$.item_quantity') in ('UBIGINT', 'BIGINT')
-         then cast(json_extract(msg_value, '$.item_quantity') as int) end as item_quantity
-  from rec
-  where msg_value is not null and json_valid(msg_value) and json_type(msg_value) = 'OBJECT'
-)
+COUNTABLE_EVENTS_SQL = f"""
 select substring(order_date, 1, 10) as ds, product_id, retailer_id, status as order_status,
+       real_shipping_days, scheduled_shipping_days, late_risk, item_quantity
+from ({DECODE_ORDERS_SQL})
+where product_id is not null and retailer_id is not null and status is not null and order_date is not null
+  and product_id in (select product_id from product_catalog)
+  and retailer_id in (select retailer_id from retailer_sites)
+"""
+
+DAILY_AGGREGATES_SQL = f"""
+select ds, product_id, retailer_id, order_status,
        avg(real_shipping_days) as avg_real_shipping_days,
        avg(scheduled_shipping_days) as avg_scheduled_shipping_days,
        avg(late_risk) as avg_late_risk,
        cast(sum(item_quantity) as int) as total_item_quantity
-from ev
-where product_id is not null and retailer_id is not null and status is not null and order_date is not null
-  and product_id in (select product_id from product_catalog)
-  and retailer_id in (select retailer_id from retailer_sites)
+from ({COUNTABLE_EVENTS_SQL})
+group by all
+"""
+
+DAILY_AGGREGATES_INT_AVG_SQL = f"""
+select ds, product_id, retailer_id, order_status,
+       cast(trunc(sum(real_shipping_days) / count(real_shipping_days)) as double) as avg_real_shipping_days,
+       cast(trunc(sum(scheduled_shipping_days) / count(scheduled_shipping_days)) as double) as avg_scheduled_shipping_days,
+       cast(trunc(sum(late_risk) / count(late_risk)) as double) as avg_late_risk,
+       cast(sum(item_quantity) as int) as total_item_quantity
+from ({COUNTABLE_EVENTS_SQL})
 group by all
 """

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions import dates
+from stockpulse.plans.aggregates import DAILY_AGGREGATES_SQL
+from stockpulse.plans.inventory import INVENTORY_BALANCE_SQL
 from stockpulse.operators.ranges import explode_days
 from stockpulse.operators.topk import top_k
 
@@ -179,3 +181,75 @@ def late_penalty(rows: DataFrame, seed: int | None = None) -> DataFrame:
     """Late risk times a uniform factor in [1, 5), drawn per row."""
     factor = F.lit(1.0) + F.lit(4.0) * F.rand(seed)
     return rows.select(*VIEW_KEY, "late_risk", (F.col("late_risk") * factor).alias("late_penalty"))
+
+
+# --- SQL statements of the same results (DuckDB dialect), used as test oracles.
+
+ORDER_VIEW_SQL = f"""
+with daily as ({DAILY_AGGREGATES_SQL}),
+inv as ({INVENTORY_BALANCE_SQL})
+select cast(strptime(d.ds, '%Y/%m/%d') as date) as order_date, d.product_id, d.retailer_id,
+       d.order_status as delivery_status, d.avg_real_shipping_days as real_shipping_days,
+       d.avg_scheduled_shipping_days as scheduled_shipping_days, d.avg_late_risk as late_risk,
+       d.total_item_quantity as item_quantity, r.retailer_name, p.product_name, p.category, p.product_price,
+       cast(d.total_item_quantity * p.product_price as double) as gross_sales,
+       i.quantity_on_hand, i.reorder_level
+from daily d
+left join retailer_sites r using (retailer_id)
+left join product_catalog p using (product_id)
+left join inv i using (product_id, retailer_id)
+"""
+
+RECENT_WINDOW_SQL = f"""
+with v as ({ORDER_VIEW_SQL})
+select order_date, product_id, retailer_id, delivery_status, real_shipping_days, late_risk, item_quantity,
+       retailer_name, product_name, gross_sales
+from v
+where order_date between (select max(order_date) from v) - 30 and (select max(order_date) from v)
+"""
+
+KPIS_SQL = f"""
+select avg(real_shipping_days) as avg_shipping_days, coalesce(sum(gross_sales), 0.0) as total_gross_sales,
+       count(*) as total_orders
+from ({RECENT_WINDOW_SQL})
+"""
+
+STATUS_COUNTS_SQL = f"""
+select delivery_status, count(*) as n from ({RECENT_WINDOW_SQL})
+where delivery_status is not null group by delivery_status
+"""
+
+
+def _top_sql(name: str) -> str:
+    return f"""
+with s as (
+  select {name}, cast(coalesce(sum(item_quantity), 0) as bigint) as item_quantity
+  from ({RECENT_WINDOW_SQL}) where {name} is not null group by {name}
+)
+select cast(row_number() over (order by item_quantity desc, {name}) as int) as rank,
+       {name}, item_quantity
+from s order by rank limit 10
+"""
+
+
+TOP_RETAILERS_SQL = _top_sql("retailer_name")
+TOP_PRODUCTS_SQL = _top_sql("product_name")
+
+DATE_RANGE_SQL = f"""
+select r.request_id, v.order_date, v.product_id, v.retailer_id, v.delivery_status, v.item_quantity, v.gross_sales
+from ({PRESET_RANGE_SQL}) r join ({ORDER_VIEW_SQL}) v
+  on v.order_date between r.start_date and r.end_date
+"""
+
+DATE_BOUNDS_SQL = f"""
+select coalesce(min(order_date), date '2015-01-01') as min_date, coalesce(max(order_date), date '2025-01-30') as max_date
+from ({ORDER_VIEW_SQL})
+"""
+
+DASHBOARD_VIEW_SQL = f"""
+select r.request_id, r.start_date, r.end_date, avg(v.real_shipping_days) as avg_shipping_days,
+       coalesce(sum(v.gross_sales), 0.0) as total_gross_sales, count(v.order_date) as total_orders
+from ({PRESET_RANGE_SQL}) r left join ({ORDER_VIEW_SQL}) v
+  on v.order_date between r.start_date and r.end_date
+group by r.request_id, r.start_date, r.end_date
+"""

@@ -18,7 +18,7 @@ from stockpulse import schemas
 from stockpulse.functions import address
 from stockpulse.operators.dedup import distinct_lines, keep_last
 from stockpulse.operators.keys import number_rows
-from stockpulse.plans.lines import first_product_rows
+from stockpulse.plans.lines import DISTINCT_LINES_SQL, clean_zip_sql, first_product_rows, state_region_sql
 
 # Bootstrap order of the dimension modules (customers need locations,
 # inventory needs products and retailers).
@@ -238,3 +238,52 @@ def load_dimensions(
             spark.read.parquet(marks_path + "_next").write.mode("overwrite").parquet(marks_path)
         report.append((module, before, written))
     return spark.createDataFrame(report, "module string, created_before boolean, rows_written bigint")
+
+
+# --- SQL statements of the same results (DuckDB dialect), used as test oracles.
+
+DIM_PRODUCTS_SQL = f"""
+select product_card_id as product_id, arg_min(product_name, pos) as product_name,
+       arg_min(category_name, pos) as category, arg_min(product_price, pos) as product_price
+from ({DISTINCT_LINES_SQL})
+group by product_card_id
+"""
+
+DIM_RETAILER_KEYS_SQL = f"""
+select row_number() over (order by min(pos)) as retailer_id,
+       customer_country as retailer_country, customer_state as retailer_state, customer_city as retailer_city
+from ({DISTINCT_LINES_SQL})
+group by customer_country, customer_state, customer_city
+"""
+
+_ADDRESSES_SQL = f"""
+select customer_city as city, customer_state as state, {clean_zip_sql("customer_zipcode")} as zip_code,
+       customer_country as country, {state_region_sql("customer_state")} as region, 0 as part, pos
+from ({DISTINCT_LINES_SQL})
+union all
+select order_city, order_state, {clean_zip_sql("order_zipcode")}, order_country, order_region, 1, pos
+from ({DISTINCT_LINES_SQL})
+"""
+
+DIM_LOCATIONS_SQL = f"""
+with seq as (select *, row_number() over (order by part, pos) as rn from ({_ADDRESSES_SQL})),
+firsts as (select city, state, zip_code, country, region, min(rn) as first_rn from seq group by all)
+select row_number() over (order by first_rn) as location_id, city, state, zip_code, country, region
+from firsts
+"""
+
+DIM_CUSTOMERS_SQL = f"""
+with latest as (
+  select * from ({DISTINCT_LINES_SQL})
+  qualify row_number() over (partition by customer_id order by pos desc) = 1
+),
+locs as ({DIM_LOCATIONS_SQL})
+select c.customer_id,
+       (select min(l.location_id) from locs l
+         where l.city is not distinct from c.customer_city and l.state is not distinct from c.customer_state
+           and l.zip_code is not distinct from {clean_zip_sql("c.customer_zipcode")}
+           and l.country is not distinct from c.customer_country
+           and l.region is not distinct from {state_region_sql("c.customer_state")}) as location_id,
+       c.market, c.customer_fname as first_name, c.customer_lname as last_name, c.customer_segment as segment
+from latest c
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions import dates
+from stockpulse.plans.aggregates import DAILY_AGGREGATES_SQL
 
 SERIES = ["request_id", "product_id", "retailer_id"]
 DEFAULT_DURATION = 7
@@ -177,27 +178,6 @@ def forecast_trend(demand: DataFrame, eligible: DataFrame, horizon: DataFrame) -
     return out.withColumn("item_quantity", _whole_units(F.col("yhat")))
 
 
-FORECAST_TREND_SQL = """
-with fits as (
-  select request_id, product_id, retailer_id,
-         regr_slope(y, d) as b, regr_intercept(y, d) as a, regr_count(y, d) as n, max(last_day) as last_day,
-         max(forecast_duration) as duration
-  from (
-    select s.*, cast(s.ds - date '1970-01-01' as double) as d, e.last_day, r.forecast_duration
-    from demand_series s
-    join eligible_series e using (request_id, product_id, retailer_id)
-    join requests r using (request_id)
-    where s.y is not null
-  )
-  group by all
-  having regr_count(y, d) >= 2
-)
-select request_id, cast(last_day + k as date) as ds, product_id, retailer_id,
-       a + b * cast(cast(last_day + k as date) - date '1970-01-01' as double) as yhat
-from fits, range(1, duration + 1) t(k)
-"""
-
-
 def _design(day: np.ndarray, first: float, span: float) -> np.ndarray:
     """Intercept, scaled trend and the Fourier terms of the season period."""
     t = (day - first) / span
@@ -293,3 +273,93 @@ def forecast_status(requests: DataFrame, eligible: DataFrame) -> DataFrame:
     n = F.coalesce(F.col("n_series"), F.lit(0).cast("long"))
     status = F.when(~F.col("is_valid"), F.col("reason")).when(n == 0, "not enough data").otherwise("ok")
     return joined.select("request_id", status.alias("status"), n.alias("n_series"))
+
+
+# --- SQL statements of the same results (DuckDB dialect), used as test oracles.
+
+
+def _request_date_sql(col: str) -> str:
+    return (
+        f"coalesce(case when regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') then cast(try_strptime({col}, '%Y-%m-%d') as date) end, "
+        f"case when regexp_full_match({col}, '\\d{{4}}/\\d{{2}}/\\d{{2}}') then cast(try_strptime({col}, '%Y/%m/%d') as date) end)"
+    )
+
+
+VALIDATE_FORECAST_REQUESTS_SQL = f"""
+with p as (
+  select *, {_request_date_sql("start_date")} as s, {_request_date_sql("end_date")} as e from forecast_requests
+),
+r as (
+  select *, case
+    when product_ids is null or len(product_ids) = 0 then 'missing product_ids'
+    when retailer_ids is null or len(retailer_ids) = 0 then 'missing retailer_ids'
+    when start_date is null or start_date = '' then 'missing start_date'
+    when end_date is null or end_date = '' then 'missing end_date'
+    when s is null or e is null then 'bad date' end as reason
+  from p
+)
+select request_id, reason is null as is_valid, reason, s as start_date, e as end_date,
+       coalesce(forecast_duration, 7) as forecast_duration
+from r
+"""
+
+
+HISTORY_SLICE_SQL = f"""
+with v as ({VALIDATE_FORECAST_REQUESTS_SQL}),
+req as (select f.*, v.start_date as s, v.end_date as e from forecast_requests f join v using (request_id) where v.is_valid),
+h as (select * replace (cast(strptime(ds, '%Y/%m/%d') as date) as ds) from ({DAILY_AGGREGATES_SQL}))
+select req.request_id, h.*
+from req join h
+  on list_contains(req.product_ids, h.product_id) and list_contains(req.retailer_ids, h.retailer_id)
+ and h.ds between req.s and req.e
+"""
+
+HISTORY_JOINED_SQL = f"""
+select h.request_id, h.ds, h.product_id, h.retailer_id, h.order_status, h.total_item_quantity,
+       p.product_name, p.category, p.product_price,
+       r.retailer_name, r.retailer_country, r.retailer_state, r.retailer_city
+from ({HISTORY_SLICE_SQL}) h
+left join product_catalog p using (product_id)
+left join retailer_sites r using (retailer_id)
+"""
+
+SERIES_KEYS_SQL = f"""
+select request_id, product_id, retailer_id, count(*) as n_rows from ({HISTORY_SLICE_SQL}) group by all
+"""
+
+DEMAND_SERIES_SQL = f"""
+select request_id, product_id, retailer_id, ds, cast(sum(total_item_quantity) as bigint) as y
+from ({HISTORY_SLICE_SQL}) group by all
+"""
+
+ELIGIBLE_SERIES_SQL = f"""
+select request_id, product_id, retailer_id, count(distinct ds) as n_days, min(ds) as first_day, max(ds) as last_day
+from ({DEMAND_SERIES_SQL}) group by all having count(distinct ds) >= 2
+"""
+
+FORECAST_HORIZON_SQL = f"""
+select e.request_id, e.product_id, e.retailer_id, cast(e.last_day + cast(k as int) as date) as ds, cast(k as int) as step
+from ({ELIGIBLE_SERIES_SQL}) e
+join ({VALIDATE_FORECAST_REQUESTS_SQL}) v using (request_id),
+     range(1, v.forecast_duration + 1) t(k)
+"""
+
+FORECAST_TREND_SQL = f"""
+with fits as (
+  select request_id, product_id, retailer_id,
+         regr_slope(y, d) as b, regr_intercept(y, d) as a, regr_count(y, d) as n
+  from (
+    select *, cast(datediff('day', date '1970-01-01', ds) as double) as d, cast(y as double) as yy
+    from ({DEMAND_SERIES_SQL})
+  ) s(request_id, product_id, retailer_id, ds, y0, d, y)
+  where y is not null
+  group by all
+  having regr_count(y, d) >= 2
+),
+f as (
+  select h.request_id, h.ds, h.product_id, h.retailer_id,
+         a + b * cast(datediff('day', date '1970-01-01', h.ds) as double) as yhat
+  from ({FORECAST_HORIZON_SQL}) h join fits using (request_id, product_id, retailer_id)
+)
+select *, cast(case when yhat < 0 then 0 else floor(yhat) end as int) as item_quantity from f
+"""

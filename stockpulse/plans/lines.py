@@ -153,3 +153,99 @@ def first_product_rows(lines: DataFrame) -> DataFrame:
         "pos",
         ["product_name", "category", "product_price"],
     )
+
+
+# --- SQL statements of the same results (DuckDB dialect), used as test oracles.
+
+DISTINCT_LINES_SQL = """
+select * from order_lines
+qualify row_number() over (partition by order_item_id order by pos) = 1
+"""
+
+_EXPORT_TS = (
+    r"case when regexp_full_match(COL, '(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})') "
+    r"then try_strptime(COL, '%m/%d/%Y %H:%M') end"
+)
+
+
+def export_ts_sql(col: str) -> str:
+    """SQL of ``functions.dates.export_timestamp`` for column ``col``."""
+    return _EXPORT_TS.replace("COL", col)
+
+
+PARSED_LINES_SQL = f"""
+select *, {export_ts_sql("order_date")} as order_ts, {export_ts_sql("shipping_date")} as ship_ts
+from ({DISTINCT_LINES_SQL})
+"""
+
+QUARANTINE_ORDER_LINES_SQL = f"""
+select pos, case when order_ts is null then 'bad order_date' else 'bad shipping_date' end as reason
+from ({PARSED_LINES_SQL})
+where order_ts is null or ship_ts is null
+"""
+
+REFORMAT_DATES_SQL = f"""
+select pos, strftime(order_ts, '%Y/%m/%d %H:%M') as order_date, strftime(ship_ts, '%Y/%m/%d %H:%M') as shipping_date
+from ({PARSED_LINES_SQL})
+"""
+
+UNIX_DAY_SQL = f"""
+select pos, datediff('day', date '1970-01-01', cast(order_ts as date)) as order_day
+from ({PARSED_LINES_SQL})
+"""
+
+
+def clean_zip_sql(col: str) -> str:
+    return f"coalesce(cast(cast(floor(abs({col})) as bigint) as varchar), '')"
+
+
+CLEAN_ZIP_SQL = f"""
+select pos, {clean_zip_sql("customer_zipcode")} as customer_zip, {clean_zip_sql("order_zipcode")} as order_zip
+from ({DISTINCT_LINES_SQL})
+"""
+
+
+def state_region_sql(col: str) -> str:
+    branches = " ".join(
+        "when {c} in ({codes}) then '{region}'".format(
+            c=col, codes=", ".join(f"'{s}'" for s in codes), region=region
+        )
+        for region, codes in address.STATE_REGIONS.items()
+    )
+    return f"case {branches} end"
+
+
+STATE_REGION_SQL = f"""
+select customer_state, {state_region_sql("customer_state")} as region
+from (select distinct customer_state from order_lines)
+"""
+
+ORDER_RETAILER_SQL = f"""
+with sites as (
+  select retailer_country, retailer_state, retailer_city, min(retailer_id) as retailer_id
+  from retailer_sites group by all
+)
+select l.pos, s.retailer_id
+from ({DISTINCT_LINES_SQL}) l
+left join sites s
+  on l.customer_city = s.retailer_city and l.customer_state = s.retailer_state
+ and l.customer_country = s.retailer_country
+"""
+
+ORDER_EVENTS_SQL = f"""
+with sites as (
+  select retailer_country, retailer_state, retailer_city, min(retailer_id) as retailer_id
+  from retailer_sites group by all
+)
+select l.pos, l.type as transaction_type, l.days_for_shipping_real as real_shipping_days,
+       l.days_for_shipment_scheduled as scheduled_shipping_days, l.delivery_status,
+       l.late_delivery_risk as late_risk, strftime(l.order_ts, '%Y/%m/%d %H:%M') as order_date,
+       l.order_id, l.product_card_id as product_id, l.order_item_quantity as item_quantity,
+       l.order_status as status, strftime(l.ship_ts, '%Y/%m/%d %H:%M') as shipping_data,
+       l.shipping_mode, l.customer_id, s.retailer_id
+from ({PARSED_LINES_SQL}) l
+join sites s
+  on l.customer_city = s.retailer_city and l.customer_state = s.retailer_state
+ and l.customer_country = s.retailer_country
+where l.order_ts is not null and l.ship_ts is not null
+"""

@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpulse import schemas
+from stockpulse.plans.aggregates import DAILY_AGGREGATES_SQL
+
 # Primary key of each store table.
 PRIMARY_KEYS = {
     "product_catalog": ["product_id"],
@@ -103,3 +106,41 @@ from retailer_sites
 group by all
 having count(*) > 1
 """
+
+
+def _pk_sql() -> str:
+    parts = []
+    for name, cols in PRIMARY_KEYS.items():
+        key = " || '|' || ".join(f"coalesce(cast({c} as varchar), '')" for c in cols)
+        parts.append(
+            f"select '{name}' as table_name, {key} as key_value, count(*) as n from {name} "
+            f"group by {', '.join(cols)} having count(*) > 1"
+        )
+    return "\nunion all\n".join(parts)
+
+
+def _fk_sql() -> str:
+    parts = []
+    for src, col, dst, dst_col in FOREIGN_KEYS:
+        parts.append(
+            f"select '{src}.{col}' as ref, cast({col} as bigint) as value, count(*) as n from {src} "
+            f"where {col} is not null and {col} not in (select {dst_col} from {dst} where {dst_col} is not null) "
+            f"group by {col}"
+        )
+    return "\nunion all\n".join(parts)
+
+
+CHECK_PK_SQL = f"with daily_aggregates as ({DAILY_AGGREGATES_SQL})\n{_pk_sql()}"
+CHECK_FK_SQL = f"with daily_aggregates as ({DAILY_AGGREGATES_SQL})\n{_fk_sql()}"
+
+
+def _not_null_sql() -> str:
+    parts = []
+    for name, cols in REQUIRED.items():
+        cols = cols or list(schemas.TABLES[name].names)
+        for c in cols:
+            parts.append(f"select '{name}' as table_name, '{c}' as column_name, count(*) - count({c}) as n_null from {name}")
+    return f"with daily_aggregates as ({DAILY_AGGREGATES_SQL})\n" + "\nunion all\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql()

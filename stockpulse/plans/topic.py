@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockpulse import schemas
 from stockpulse.functions import dates, events
 from stockpulse.operators.keys import number_rows
-from stockpulse.plans.lines import order_events
+from stockpulse.plans.lines import ORDER_EVENTS_SQL, order_events
 
 POSITION = ["topic_partition", "msg_offset"]
 
@@ -114,3 +114,90 @@ def replay_messages(replayed: DataFrame) -> DataFrame:
     return replayed.select(
         "seq", F.col("msg_key").alias("key"), events.encode_event().alias("value")
     )
+
+
+# --- SQL statements of the same results (DuckDB dialect), used as test oracles.
+
+RECORDS_SQL = "select distinct on (topic_partition, msg_offset) * from order_messages"
+
+_TEXT_FIELDS = ["transaction_type", "delivery_status", "order_date", "status", "shipping_data", "shipping_mode"]
+
+
+def _field_sql(name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    if name in _TEXT_FIELDS:
+        return f"case when json_type(msg_value, {path}) = 'VARCHAR' then json_extract_string(msg_value, {path}) end as {name}"
+    return (
+        f"case when json_type(msg_value, {path}) in ('UBIGINT', 'BIGINT') "
+        f"then cast(json_extract(msg_value, {path}) as {kind}) end as {name}"
+    )
+
+
+_KINDS = {f.name: ("bigint" if f.dataType.typeName() == "long" else "int") for f in schemas.ORDER_EVENT.fields}
+
+DECODED_SQL = f"""
+with rec as ({RECORDS_SQL}),
+obj as (
+  select * from rec
+  where (case when json_valid(msg_value) then json_type(msg_value) end) = 'OBJECT'
+)
+select topic_partition, msg_offset, msg_key, msg_value, arrival_ts, true as is_valid,
+       {", ".join(_field_sql(n, _KINDS[n]) for n in schemas.EVENT_FIELDS)}
+from obj
+union all
+select topic_partition, msg_offset, msg_key, msg_value, arrival_ts, false,
+       {", ".join(f"null as {n}" for n in schemas.EVENT_FIELDS)}
+from rec
+where (topic_partition, msg_offset) not in (select (topic_partition, msg_offset) from obj)
+"""
+
+_FIELDS = ", ".join(schemas.EVENT_FIELDS)
+
+DECODE_ORDERS_SQL = f"""
+select topic_partition, msg_offset, arrival_ts, {_FIELDS}
+from ({DECODED_SQL}) where is_valid
+"""
+
+DRAIN_TOPIC_SQL = f"""
+select topic_partition, msg_offset, msg_key, arrival_ts, is_valid, {_FIELDS}
+from ({DECODED_SQL})
+"""
+
+ORDER_REJECTS_SQL = f"""
+select topic_partition, msg_offset, msg_key, msg_value,
+       case when msg_value is null then 'null value' else 'malformed json' end as reason
+from ({DECODED_SQL}) where not is_valid
+"""
+
+DEDUP_REDELIVERIES_SQL = """
+select topic_partition, msg_offset, any_value(msg_key) as msg_key, any_value(msg_value) as msg_value,
+       any_value(arrival_ts) as arrival_ts, count(*) as copies
+from order_messages group by topic_partition, msg_offset
+"""
+
+MESSAGE_KEYS_CHECK_SQL = f"""
+with d as (
+  select topic_partition, msg_offset, msg_key, order_date,
+         cast(datediff('day', date '1970-01-01', cast(
+           case when regexp_full_match(order_date, '\\d{{4}}/\\d{{2}}/\\d{{2}} \\d{{2}}:\\d{{2}}')
+                then try_strptime(order_date, '%Y/%m/%d %H:%M') end as date)) as varchar) as expected_key
+  from ({DECODED_SQL}) where is_valid
+)
+select * from d where expected_key is null or msg_key <> expected_key
+"""
+
+NEW_PRODUCTS_SQL = f"""
+select product_id, count(*) as n_events
+from ({DECODE_ORDERS_SQL})
+where product_id is not null and product_id not in (select product_id from product_catalog)
+group by product_id
+"""
+
+REPLAY_ORDERS_SQL = f"""
+with ev as ({ORDER_EVENTS_SQL}),
+numbered as (select row_number() over (order by order_date, pos) as seq, * from ev)
+select seq, cast(datediff('day', date '1970-01-01', cast(strptime(order_date, '%Y/%m/%d %H:%M') as date)) as varchar) as msg_key,
+       {_FIELDS}
+from numbered
+where seq > (select coalesce(max(num_sent), 0) from replay_state)
+"""
