@@ -3,13 +3,17 @@ and the replay that produces the topic from the raw export."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse import schemas
 from stockpulse.functions import dates, events
 from stockpulse.operators.keys import number_rows
-from stockpulse.plans.lines import ORDER_EVENTS_SQL, order_events
+from stockpulse.operators.dedup import distinct_lines
+from stockpulse.plans.lines import ORDER_EVENTS_SQL, order_events, readable_dates, with_retailer
+from stockpulse.sources.topic import KafkaTopic
 
 POSITION = ["topic_partition", "msg_offset"]
 
@@ -116,6 +120,53 @@ def replay_messages(replayed: DataFrame) -> DataFrame:
     )
 
 
+
+def publish_replay(
+    spark: SparkSession,
+    order_lines: DataFrame,
+    retailer_sites: DataFrame,
+    replay_state: DataFrame,
+    out_dir: str,
+    kafka: KafkaTopic | None = None,
+) -> int:
+    """Send the events not yet sent and persist the new replay position.
+
+    Records go to Kafka (key = day number, value = event JSON with nulls
+    written) or, without a topic, to ``out_dir/records/from=N`` where N is
+    the first sequence number of this run. The position is written to
+    ``out_dir/replay_state`` only after the records are written, and a rerun
+    after a failure rewrites the same ``from=N`` folder, so no event is lost
+    or sent twice. Lines that cannot be sent (unreadable dates, no retailer
+    for the address) are written to ``out_dir/quarantine``. Returns the new
+    position (the largest sequence number sent).
+    """
+    sent = replay_state.select(F.coalesce(F.max("num_sent"), F.lit(0).cast("long"))).first()[0]
+    pending = replay_orders(order_lines, retailer_sites, replay_state)
+    records = replay_messages(pending)
+    if kafka is not None:
+        opts = {"kafka.bootstrap.servers": kafka.bootstrap_servers, "topic": kafka.topic, **kafka.extra}
+        records.select("key", "value").write.format("kafka").options(**opts).save()
+    else:
+        records.write.mode("overwrite").parquet(os.path.join(out_dir, "records", f"from={sent + 1}"))
+    last = pending.select(F.max("seq")).first()[0] or sent
+    state = spark.createDataFrame([(1, int(last))], schemas.REPLAY_STATE)
+    state.write.mode("overwrite").parquet(os.path.join(out_dir, "replay_state"))
+    unsendable = lines_quarantine(order_lines, retailer_sites)
+    unsendable.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    return int(last)
+
+
+def lines_quarantine(order_lines: DataFrame, retailer_sites: DataFrame) -> DataFrame:
+    """Lines that cannot become events: unreadable dates or unknown address."""
+    parsed = with_retailer(readable_dates(distinct_lines(order_lines)), retailer_sites)
+    reason = (
+        F.when(F.col("_order_ts").isNull(), "bad order_date")
+        .when(F.col("_ship_ts").isNull(), "bad shipping_date")
+        .when(F.col("retailer_id").isNull(), "no retailer")
+    )
+    return parsed.select("pos", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 # --- SQL statements of the same results (DuckDB dialect), used as test oracles.
 
 RECORDS_SQL = "select distinct on (topic_partition, msg_offset) * from order_messages"
