@@ -31,8 +31,14 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[s
     return _pick(df, keys, order, values, F.max_by)
 
 
-def distinct_lines(order_lines: DataFrame) -> DataFrame:
+def distinct_lines(order_lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``order_item_id``: repeats of a line are dropped, keeping
-    the copy with the smallest ``pos``. Column order is preserved."""
-    kept = keep_first(order_lines, ["order_item_id"], "pos")
-    return kept.select(*order_lines.columns)
+    the copy with the smallest ``pos``.
+
+    ``columns`` (``pos`` is always kept) limits what is carried through the
+    shuffle; by default all columns are kept in their order.
+    """
+    wanted = list(columns) if columns is not None else list(order_lines.columns)
+    keep = ["pos", *[c for c in wanted if c not in ("pos", "order_item_id")]]
+    kept = keep_first(order_lines.select("order_item_id", *keep), ["order_item_id"], "pos")
+    return kept.select(*[c for c in order_lines.columns if c in keep or (c == "order_item_id" and c in wanted)])

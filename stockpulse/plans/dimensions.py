@@ -25,11 +25,35 @@ from stockpulse.plans.lines import DISTINCT_LINES_SQL, clean_zip_sql, first_prod
 LOAD_ORDER = ["products", "locations", "customers", "retailers", "inventory"]
 
 ADDRESS = ["city", "state", "zip_code", "country", "region"]
+ADDRESS_SOURCE_COLUMNS = [
+    "customer_city",
+    "customer_state",
+    "customer_zipcode",
+    "customer_country",
+    "order_city",
+    "order_state",
+    "order_zipcode",
+    "order_country",
+    "order_region",
+]
+CUSTOMER_COLUMNS = [
+    "customer_id",
+    "market",
+    "customer_fname",
+    "customer_lname",
+    "customer_segment",
+    "customer_city",
+    "customer_state",
+    "customer_zipcode",
+    "customer_country",
+]
 
 
 def dim_products(order_lines: DataFrame) -> DataFrame:
     """One row per product id with the name, category and price of its first line."""
-    first = first_product_rows(distinct_lines(order_lines))
+    first = first_product_rows(
+        distinct_lines(order_lines, ["product_card_id", "product_name", "category_name", "product_price"])
+    )
     return first.select("product_id", "product_name", "category", "product_price")
 
 
@@ -39,7 +63,7 @@ def dim_retailers(order_lines: DataFrame) -> DataFrame:
     The company name is invented from the city and the id, so it is never
     null and differs between rows.
     """
-    lines = distinct_lines(order_lines)
+    lines = distinct_lines(order_lines, ["customer_country", "customer_state", "customer_city"])
     triples = lines.groupBy("customer_country", "customer_state", "customer_city").agg(
         F.min("pos").alias("_first")
     )
@@ -86,7 +110,7 @@ def dim_locations(order_lines: DataFrame) -> DataFrame:
     address, else its smallest order position; two plain ``min``s keep the
     aggregation a hash aggregation.
     """
-    addresses = _addresses(distinct_lines(order_lines))
+    addresses = _addresses(distinct_lines(order_lines, ADDRESS_SOURCE_COLUMNS))
     firsts = addresses.groupBy(*ADDRESS).agg(
         F.min(F.when(F.col("part") == 0, F.col("pos"))).alias("_cust"),
         F.min(F.when(F.col("part") == 1, F.col("pos"))).alias("_ord"),
@@ -107,7 +131,7 @@ def dim_customers(order_lines: DataFrame, locations: DataFrame | None = None) ->
     equal the customer's (nulls equal). ``locations`` defaults to
     ``dim_locations`` of the same export.
     """
-    lines = distinct_lines(order_lines)
+    lines = distinct_lines(order_lines, CUSTOMER_COLUMNS)
     if locations is None:
         locations = dim_locations(order_lines)
     latest = keep_last(

@@ -13,6 +13,25 @@ from stockpulse.functions import address, dates
 from stockpulse.operators.dedup import distinct_lines, keep_first
 
 
+DATE_COLUMNS = ["order_date", "shipping_date"]
+CUSTOMER_ADDRESS = ["customer_city", "customer_state", "customer_country"]
+EVENT_SOURCE_COLUMNS = [
+    "type",
+    "days_for_shipping_real",
+    "days_for_shipment_scheduled",
+    "delivery_status",
+    "late_delivery_risk",
+    *DATE_COLUMNS,
+    "order_id",
+    "product_card_id",
+    "order_item_quantity",
+    "order_status",
+    "shipping_mode",
+    "customer_id",
+    *CUSTOMER_ADDRESS,
+]
+
+
 def readable_dates(lines: DataFrame) -> DataFrame:
     """Lines with their order and shipping times parsed (null if unreadable)."""
     return lines.withColumns(
@@ -25,7 +44,7 @@ def readable_dates(lines: DataFrame) -> DataFrame:
 
 def quarantine_order_lines(order_lines: DataFrame) -> DataFrame:
     """Lines whose order or shipping date cannot be read, with the reason."""
-    parsed = readable_dates(distinct_lines(order_lines))
+    parsed = readable_dates(distinct_lines(order_lines, DATE_COLUMNS))
     reason = (
         F.when(F.col("_order_ts").isNull(), F.lit("bad order_date"))
         .when(F.col("_ship_ts").isNull(), F.lit("bad shipping_date"))
@@ -35,7 +54,7 @@ def quarantine_order_lines(order_lines: DataFrame) -> DataFrame:
 
 def reformat_dates(order_lines: DataFrame) -> DataFrame:
     """Export dates rewritten as zero-padded ``yyyy/MM/dd HH:mm`` text."""
-    parsed = readable_dates(distinct_lines(order_lines))
+    parsed = readable_dates(distinct_lines(order_lines, DATE_COLUMNS))
     return parsed.select(
         "pos",
         dates.event_text(F.col("_order_ts")).alias("order_date"),
@@ -45,13 +64,13 @@ def reformat_dates(order_lines: DataFrame) -> DataFrame:
 
 def unix_day(order_lines: DataFrame) -> DataFrame:
     """Day number since 1970-01-01 of each line's order date."""
-    parsed = readable_dates(distinct_lines(order_lines))
+    parsed = readable_dates(distinct_lines(order_lines, DATE_COLUMNS))
     return parsed.select("pos", dates.day_number(F.col("_order_ts")).alias("order_day"))
 
 
 def clean_zip(order_lines: DataFrame) -> DataFrame:
     """Customer and order zip codes as text ('' when missing)."""
-    lines = distinct_lines(order_lines)
+    lines = distinct_lines(order_lines, ["customer_zipcode", "order_zipcode"])
     return lines.select(
         "pos",
         address.clean_zip(F.col("customer_zipcode")).alias("customer_zip"),
@@ -90,7 +109,7 @@ def with_retailer(lines: DataFrame, retailer_sites: DataFrame) -> DataFrame:
 
 def order_retailer(order_lines: DataFrame, retailer_sites: DataFrame) -> DataFrame:
     """Retailer id of each line by its customer's address (null if none)."""
-    lines = distinct_lines(order_lines).select("pos", "customer_city", "customer_state", "customer_country")
+    lines = distinct_lines(order_lines, CUSTOMER_ADDRESS)
     return with_retailer(lines, retailer_sites).select("pos", "retailer_id")
 
 
@@ -115,7 +134,7 @@ EVENT_COLUMNS = [
 
 def order_events(order_lines: DataFrame, retailer_sites: DataFrame) -> DataFrame:
     """Valid lines (readable dates, known retailer) as 14-field order events."""
-    lines = readable_dates(distinct_lines(order_lines))
+    lines = readable_dates(distinct_lines(order_lines, EVENT_SOURCE_COLUMNS))
     events = with_retailer(lines, retailer_sites).where(
         F.col("_order_ts").isNotNull() & F.col("_ship_ts").isNotNull() & F.col("retailer_id").isNotNull()
     )

@@ -12,36 +12,48 @@ from stockpulse import schemas
 from stockpulse.functions import dates, events
 from stockpulse.operators.keys import number_rows
 from stockpulse.operators.dedup import distinct_lines
-from stockpulse.plans.lines import ORDER_EVENTS_SQL, order_events, readable_dates, with_retailer
+from stockpulse.plans.lines import CUSTOMER_ADDRESS, ORDER_EVENTS_SQL, order_events, readable_dates, with_retailer
 from stockpulse.sources.topic import KafkaTopic
 
 POSITION = ["topic_partition", "msg_offset"]
 
 
+RECORD = ["topic_partition", "msg_offset", "msg_key", "msg_value", "arrival_ts"]
+
+
 def dedup_redeliveries(messages: DataFrame) -> DataFrame:
-    """One row per (partition, offset) with the number of copies received."""
-    return messages.groupBy(*POSITION).agg(
-        F.first("msg_key").alias("msg_key"),
-        F.first("msg_value").alias("msg_value"),
-        F.first("arrival_ts").alias("arrival_ts"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    """One row per (partition, offset) with the number of copies received.
+
+    Copies of a record are equal in every column, so grouping on the whole
+    record is grouping on its position; with only a count to keep this is a
+    hash aggregation with a map-side partial count.
+    """
+    return messages.groupBy(*RECORD).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def once_per_record(messages: DataFrame) -> DataFrame:
-    """Drop redelivered copies (equal in every column) of a record."""
-    return messages.dropDuplicates(POSITION)
+    """Drop redelivered copies (equal in every column) of a record.
+
+    A whole-row ``distinct`` plans as a hash aggregation that removes copies
+    on each mapper before the shuffle.
+    """
+    return messages.select(*RECORD).distinct()
 
 
 def decoded(records: DataFrame) -> DataFrame:
-    """Records with ``is_valid`` (value is one JSON object) and the 14 fields."""
-    parsed = records.select(
-        "*",
-        events.is_json_object(F.col("msg_value")).alias("is_valid"),
-        events.decode_event(F.col("msg_value")).alias("_e"),
-    )
+    """Records with ``is_valid`` (value is one JSON object) and the 14 fields.
+
+    The value is parsed inside a generator (``inline`` of a one-element
+    array). Filters on the decoded fields, which Catalyst would otherwise
+    push below the projection by substituting the ``from_json`` call into
+    every predicate, stay above the generator, so each record is parsed
+    once however many predicates later queries add.
+    """
+    value = F.col("msg_value")
+    parsed = F.struct(events.is_json_object(value).alias("is_valid"), events.decode_event(value).alias("_e"))
+    exploded = records.select(*records.columns, F.inline(F.array(parsed)))
     fields = [F.when(F.col("is_valid"), F.col(f"_e.{f}")).alias(f) for f in schemas.EVENT_FIELDS]
-    return parsed.select(*records.columns, "is_valid", *fields)
+    return exploded.select(*records.columns, "is_valid", *fields)
 
 
 def drain_topic(messages: DataFrame) -> DataFrame:
@@ -158,7 +170,9 @@ def publish_replay(
 
 def lines_quarantine(order_lines: DataFrame, retailer_sites: DataFrame) -> DataFrame:
     """Lines that cannot become events: unreadable dates or unknown address."""
-    parsed = with_retailer(readable_dates(distinct_lines(order_lines)), retailer_sites)
+    parsed = with_retailer(
+        readable_dates(distinct_lines(order_lines, ["order_date", "shipping_date", *CUSTOMER_ADDRESS])), retailer_sites
+    )
     reason = (
         F.when(F.col("_order_ts").isNull(), "bad order_date")
         .when(F.col("_ship_ts").isNull(), "bad shipping_date")
