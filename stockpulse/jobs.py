@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.plans import aggregates, dashboard, dimensions, forecast, inventory, lines, quality, topic
-from stockpulse.session import job_folder
+from stockpulse.session import checkpoint_root, job_folder
 from stockpulse.sources.tables import read_table, table_path
 from stockpulse.streaming import jobs as streams
 
@@ -20,6 +20,18 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Used where a job reads the same derived table more than once (a scalar
+    subquery and the main query, or several model steps), so the topic is
+    decoded and aggregated once. The write also cuts the lineage, so a lost
+    executor does not recompute the whole chain.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # --- raw order export -------------------------------------------------------
 
 
@@ -228,7 +240,7 @@ def order_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.recent_window(order_view(spark, data_dir))
+    return dashboard.recent_window(_materialized(order_view(spark, data_dir)))
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,14 +313,14 @@ def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    demand = demand_series(spark, data_dir)
+    demand = _materialized(demand_series(spark, data_dir))
     eligible = forecast.eligible_series(demand)
     horizon = forecast.forecast_horizon(eligible, _t(spark, data_dir, "forecast_requests"))
     return forecast.forecast_trend(demand, eligible, horizon)
 
 
 def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    demand = demand_series(spark, data_dir)
+    demand = _materialized(demand_series(spark, data_dir))
     eligible = forecast.eligible_series(demand)
     return forecast.forecast_demand(demand, eligible, _t(spark, data_dir, "forecast_requests"))
 

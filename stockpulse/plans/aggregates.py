@@ -23,13 +23,11 @@ def classify_events(events: DataFrame, product_catalog: DataFrame, retailer_site
     """Events with ``reject`` = why they cannot be counted (null when fine).
 
     Unknown products and retailers are found with left joins against the
-    distinct catalogue and site ids; both sides are keyed tables whose size
-    the optimizer measures before choosing a broadcast.
+    catalogue and site ids (each unique in its table, so no event repeats);
+    the optimizer measures both before choosing a broadcast.
     """
-    products = product_catalog.select("product_id", F.lit(True).alias("_known_product")).dropDuplicates(["product_id"])
-    retailers = retailer_sites.select("retailer_id", F.lit(True).alias("_known_retailer")).dropDuplicates(
-        ["retailer_id"]
-    )
+    products = product_catalog.select("product_id", F.lit(True).alias("_known_product"))
+    retailers = retailer_sites.select("retailer_id", F.lit(True).alias("_known_retailer"))
     ev = events.join(products, "product_id", "left").join(retailers, "retailer_id", "left")
     reject = (
         F.when(F.col("product_id").isNull(), "missing product_id")

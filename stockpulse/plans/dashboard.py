@@ -26,14 +26,12 @@ def order_view(
 ) -> DataFrame:
     """Daily aggregate rows with retailer, product and current stock attached.
 
-    Left joins keep every aggregate row; each right side is made unique on
-    its join key first, so no row can repeat.
+    Left joins keep every aggregate row; each right side is unique on its
+    join key (the key of its table), so no row repeats.
     """
-    retailers = retailer_sites.dropDuplicates(["retailer_id"]).select("retailer_id", "retailer_name")
-    products = product_catalog.dropDuplicates(["product_id"]).select(
-        "product_id", "product_name", "category", "product_price"
-    )
-    stock = inventory.dropDuplicates(["product_id", "retailer_id"])
+    retailers = retailer_sites.select("retailer_id", "retailer_name")
+    products = product_catalog.select("product_id", "product_name", "category", "product_price")
+    stock = inventory
     view = (
         daily.join(retailers, "retailer_id", "left")
         .join(products, "product_id", "left")

@@ -103,8 +103,8 @@ def history_slice(requests: DataFrame, daily: DataFrame) -> DataFrame:
 
 def history_joined(history_rows: DataFrame, product_catalog: DataFrame, retailer_sites: DataFrame) -> DataFrame:
     """The slice with product and retailer attributes (null where unknown)."""
-    products = product_catalog.dropDuplicates(["product_id"])
-    retailers = retailer_sites.dropDuplicates(["retailer_id"])
+    products = product_catalog
+    retailers = retailer_sites
     return (
         history_rows.select("request_id", "ds", "product_id", "retailer_id", "order_status", "total_item_quantity")
         .join(products, "product_id", "left")
