@@ -74,8 +74,16 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table in a fresh job folder and return the table."""
+    path = job_folder(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def quarantine_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.quarantine_order_lines(_t(spark, data_dir, "order_lines"))
+    """Export lines with unreadable dates, written to a quarantine table."""
+    return _written(lines.quarantine_order_lines(_t(spark, data_dir, "order_lines")), "quarantine_order_lines")
 
 
 def reformat_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +117,8 @@ def decode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic.order_rejects(_t(spark, data_dir, "order_messages"))
+    """Undecodable topic records, written to a quarantine table."""
+    return _written(topic.order_rejects(_t(spark, data_dir, "order_messages")), "order_rejects")
 
 
 def dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,3 +336,15 @@ def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_status(_t(spark, data_dir, "forecast_requests"), eligible_series(spark, data_dir))
+
+
+def run_forecast_service(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Answer every forecast request: forecasts to ``out_dir/forecasts`` and
+    one status row per request (ok, the validation reason, or not enough
+    data) to ``out_dir/status``. Returns the written forecasts."""
+    requests = _t(spark, data_dir, "forecast_requests")
+    demand = _materialized(demand_series(spark, data_dir))
+    eligible = forecast.eligible_series(demand)
+    forecast.forecast_status(requests, eligible).write.mode("overwrite").parquet(f"{out_dir}/status")
+    forecast.forecast_demand(demand, eligible, requests).write.mode("overwrite").parquet(f"{out_dir}/forecasts")
+    return spark.read.parquet(f"{out_dir}/forecasts")

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from stockpulse import jobs
+from stockpulse import jobs, schemas
 from stockpulse.plans import dimensions, topic
 from stockpulse.sources.tables import read_table
 from tests.oracle import duck, rows_equal
@@ -94,3 +94,46 @@ def test_stream_jobs_registered_equal_batch(spark, odd):
         [tuple(r) for r in jobs.stream_daily_aggregates(spark, odd).collect()],
         [tuple(r) for r in jobs.daily_aggregates(spark, odd).collect()],
     )
+
+
+def test_forecast_service_writes_status(spark, odd):
+    out = tempfile.mkdtemp(prefix="stockpulse-forecast-")
+    forecasts = jobs.run_forecast_service(spark, odd, out)
+    assert forecasts.count() == jobs.forecast_demand(spark, odd).count()
+    status = {r.request_id: r.status for r in spark.read.parquet(os.path.join(out, "status")).collect()}
+    valid = {r.request_id: r.reason for r in jobs.validate_forecast_requests(spark, odd).collect()}
+    assert set(status) == set(valid)
+    for rid, reason in valid.items():
+        if reason:
+            assert status[rid] == reason
+        else:
+            assert status[rid] in ("ok", "not enough data")
+
+
+def test_export_csv_reader(spark):
+    from stockpulse.sources.export import EXPORT_HEADER, read_export_csv
+
+    # A two-line export written for the test, in the export's encoding.
+    header = list(EXPORT_HEADER.values())
+    values = {
+        "type": "CASH", "days_for_shipping_real": "3", "days_for_shipment_scheduled": "4",
+        "delivery_status": "Advance shipping", "late_delivery_risk": "0", "order_date": "1/31/2018 22:56",
+        "order_id": "77", "order_item_id": "1", "product_card_id": "1360", "order_item_quantity": "1",
+        "order_status": "COMPLETE", "shipping_date": "2/3/2018 22:56", "shipping_mode": "Standard Class",
+        "customer_id": "20755", "product_name": "Señora Tent", "category_name": "Camping",
+        "product_price": "327.75", "customer_fname": "Mary", "customer_lname": "", "customer_segment": "Consumer",
+        "customer_country": "EE. UU.", "customer_state": "PR", "customer_city": "Caguas",
+        "customer_zipcode": "725", "market": "Pacific Asia", "order_country": "Indonesia",
+        "order_region": "Southeast Asia", "order_state": "Java Occidental", "order_city": "Bekasi", "order_zipcode": "",
+    }
+    row = ",".join(values[k] for k in EXPORT_HEADER)
+    path = os.path.join(tempfile.mkdtemp(prefix="stockpulse-csv-"), "export.csv")
+    with open(path, "w", encoding="iso-8859-1") as f:
+        f.write(",".join(header) + "\n" + row + "\n" + row.replace(",1,1360,", ",2,1360,") + "\n")
+    df = read_export_csv(spark, path)
+    rows = df.orderBy("pos").collect()
+    assert len(rows) == 2 and rows[0].pos < rows[1].pos
+    assert rows[0].product_name == "Señora Tent"
+    assert float(rows[0].product_price) == 327.75 and rows[0].customer_zipcode == 725.0
+    assert rows[0].order_zipcode is None
+    assert df.columns == [f.name for f in schemas.ORDER_LINES.fields]
