@@ -9,8 +9,12 @@ from stockpulse import schemas
 
 
 def is_json_object(value: Column) -> Column:
-    """True when ``value`` is one complete JSON object, false otherwise."""
-    return F.json_object_keys(value).isNotNull()
+    """True when ``value`` is one complete JSON object, false otherwise.
+
+    ``json_object_keys`` is null for text that does not start a valid JSON
+    object; the closing-brace test rejects text trailing after the object.
+    """
+    return F.json_object_keys(value).isNotNull() & value.rlike(r"\}\s*$")
 
 
 def decode_event(value: Column) -> Column:
