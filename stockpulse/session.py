@@ -42,7 +42,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_SETTING} to a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="stockpulse-ckpt-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
