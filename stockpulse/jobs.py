@@ -348,3 +348,24 @@ def run_forecast_service(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     forecast.forecast_status(requests, eligible).write.mode("overwrite").parquet(f"{out_dir}/status")
     forecast.forecast_demand(demand, eligible, requests).write.mode("overwrite").parquet(f"{out_dir}/forecasts")
     return spark.read.parquet(f"{out_dir}/forecasts")
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the store's tables and the derived tables as temporary views
+    for ``spark.sql``: every table of the folder, ``daily_aggregates``,
+    ``inventory`` (balance) and ``order_view``. Returns the view names."""
+    from stockpulse import schemas
+
+    names = []
+    for name in schemas.TABLES:
+        _t(spark, data_dir, name).createOrReplaceTempView(name)
+        names.append(name)
+    derived = {
+        "daily_aggregates": daily_aggregates(spark, data_dir),
+        "inventory": inventory_balance(spark, data_dir),
+        "order_view": order_view(spark, data_dir),
+    }
+    for name, df in derived.items():
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    return names

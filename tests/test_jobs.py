@@ -5,6 +5,8 @@ the open parts by their stated bounds."""
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from stockpulse import jobs, schemas
@@ -137,3 +139,25 @@ def test_export_csv_reader(spark):
     assert float(rows[0].product_price) == 327.75 and rows[0].customer_zipcode == 725.0
     assert rows[0].order_zipcode is None
     assert df.columns == [f.name for f in schemas.ORDER_LINES.fields]
+
+
+def test_sql_views(spark, sf001):
+    views = jobs.register_views(spark, sf001)
+    assert {"order_view", "daily_aggregates", "inventory", "order_lines"} <= set(views)
+    recent = spark.sql(
+        "select count(*) from order_view "
+        "where order_date between (select max(order_date) from order_view) - 30 and (select max(order_date) from order_view)"
+    ).first()[0]
+    assert recent == jobs.recent_window(spark, sf001).count()
+
+
+def test_jdbc_options():
+    from stockpulse.sources.jdbc import JdbcStore
+
+    # Connection values made up for the test; nothing is contacted.
+    store = JdbcStore("jdbc:postgresql://db.example/store", user="reader", password="not-a-secret")
+    opts = store.options("daily_aggregates", partition_column="product_id", lower=1, upper=5000, num_partitions=16)
+    assert opts["partitionColumn"] == "product_id" and opts["numPartitions"] == "16"
+    assert opts["dbtable"] == "daily_aggregates" and opts["user"] == "reader"
+    with pytest.raises(ValueError):
+        store.options("products", partition_column="product_id")
