@@ -178,20 +178,38 @@ def forecast_trend(demand: DataFrame, eligible: DataFrame, horizon: DataFrame) -
     return out.withColumn("item_quantity", _whole_units(F.col("yhat")))
 
 
-def _design(day: np.ndarray, first: float, span: float) -> np.ndarray:
-    """Intercept, scaled trend and the Fourier terms of the season period."""
+# Trend changepoints: at most this many, spread evenly over the observed
+# days in the first CHANGEPOINT_RANGE of the history.
+MAX_CHANGEPOINTS = 25
+CHANGEPOINT_RANGE = 0.8
+
+
+def _changepoints(t_obs: np.ndarray) -> np.ndarray:
+    """Scaled times where the trend may bend (none for very short series)."""
+    hist = int(np.floor(len(t_obs) * CHANGEPOINT_RANGE))
+    n = min(MAX_CHANGEPOINTS, hist - 1)
+    if n < 1:
+        return np.empty(0)
+    idx = np.linspace(0, hist - 1, n + 1).round().astype(int)[1:]
+    return np.sort(t_obs)[idx]
+
+
+def _design(day: np.ndarray, first: float, span: float, changes: np.ndarray) -> np.ndarray:
+    """Intercept, scaled trend, trend bends and the Fourier terms of the season."""
     t = (day - first) / span
     cols = [np.ones_like(day), t]
+    cols += [np.maximum(t - c, 0.0) for c in changes]
     for k in range(1, SEASON_ORDER + 1):
         angle = 2.0 * np.pi * k * day / SEASON_PERIOD
         cols += [np.cos(angle), np.sin(angle)]
     return np.column_stack(cols)
 
 
-# Ridge weights of the model in scaled units: trend terms almost free, the
-# seasonal terms held near zero unless the history supports them, so short
-# series forecast along their trend.
+# Ridge weights of the model in scaled units: intercept and slope almost
+# free, trend bends and seasonal terms held near zero unless the history
+# supports them, so short series forecast along their trend.
 TREND_PENALTY = 1e-6
+CHANGEPOINT_PENALTY = 10.0
 SEASON_PENALTY = 1.0
 
 
@@ -214,13 +232,15 @@ def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
         first = float(pdf["day"].min())
         span = max(last - first, 1.0)
         scale = float(np.max(np.abs(y))) or 1.0
-        x = _design(day, first, span)
+        changes = _changepoints((day - first) / span)
+        x = _design(day, first, span, changes)
         penalty = np.full(x.shape[1], SEASON_PENALTY)
         penalty[:2] = TREND_PENALTY
+        penalty[2 : 2 + len(changes)] = CHANGEPOINT_PENALTY
         lhs = x.T @ x + np.diag(penalty)
         rhs = x.T @ (y / scale)
         beta = np.linalg.solve(lhs, rhs)
-        yhat = _design(future, first, span) @ beta * scale
+        yhat = _design(future, first, span, changes) @ beta * scale
     return pd.DataFrame(
         {
             "request_id": keys["request_id"],

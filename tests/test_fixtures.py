@@ -274,3 +274,23 @@ def test_validate_requests(spark):
         5: (False, "bad date", 7),
         6: (True, None, 3),
     }
+
+
+def test_seasonal_model_recovers_synthetic_series():
+    import numpy as np
+    import pandas as pd
+
+    # A made-up series: linear trend plus a 30.5-day sine, 200 daily points.
+    d0 = 16800
+    days = np.arange(d0, d0 + 200, dtype=float)
+    y = 10 + 0.05 * (days - d0) + 3 * np.sin(2 * np.pi * days / 30.5)
+    pdf = pd.DataFrame(
+        {"request_id": 1, "product_id": 1, "retailer_id": 1, "day": days.astype(int), "y": y,
+         "last_day": int(days[-1]), "duration": 10}
+    )
+    out = forecast.fit_series(pdf)
+    truth = 10 + 0.05 * (out.day - d0) + 3 * np.sin(2 * np.pi * out.day / 30.5)
+    assert list(out.day) == list(range(d0 + 200, d0 + 210))
+    assert np.max(np.abs(out.yhat - truth)) < 0.1
+    two = pdf.iloc[[0, 5]].assign(last_day=int(days[5]))
+    assert np.allclose(np.diff(forecast.fit_series(two).yhat), (y[5] - y[0]) / 5, rtol=0.05)
