@@ -103,6 +103,15 @@ def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.select(*lines.EVENT_COLUMNS)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines the replay cannot send (bad dates, no retailer), written
+    to a quarantine table."""
+    return _written(
+        topic.lines_quarantine(_t(spark, data_dir, "order_lines"), _t(spark, data_dir, "retailer_sites")),
+        "replay_quarantine",
+    )
+
+
 def replay_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.replay_orders(
         _t(spark, data_dir, "order_lines"), _t(spark, data_dir, "retailer_sites"), _t(spark, data_dir, "replay_state")

@@ -12,7 +12,7 @@ from stockpulse import schemas
 from stockpulse.functions import dates, events
 from stockpulse.operators.keys import number_rows
 from stockpulse.operators.dedup import distinct_lines
-from stockpulse.plans.lines import CUSTOMER_ADDRESS, ORDER_EVENTS_SQL, order_events, readable_dates, with_retailer
+from stockpulse.plans.lines import CUSTOMER_ADDRESS, ORDER_EVENTS_SQL, PARSED_LINES_SQL, order_events, readable_dates, with_retailer
 from stockpulse.sources.topic import KafkaTopic
 
 POSITION = ["topic_partition", "msg_offset"]
@@ -266,3 +266,20 @@ select seq, cast(datediff('day', date '1970-01-01', cast(strptime(order_date, '%
 from numbered
 where seq > (select coalesce(max(num_sent), 0) from replay_state)
 """
+
+LINES_QUARANTINE_SQL = f"""
+with sites as (
+  select retailer_country, retailer_state, retailer_city, min(retailer_id) as retailer_id
+  from retailer_sites group by all
+),
+p as (
+  select l.pos, l.order_ts, l.ship_ts, s.retailer_id
+  from ({PARSED_LINES_SQL}) l
+  left join sites s
+    on l.customer_city = s.retailer_city and l.customer_state = s.retailer_state
+   and l.customer_country = s.retailer_country
+)
+select pos, case when order_ts is null then 'bad order_date' when ship_ts is null then 'bad shipping_date'
+                 else 'no retailer' end as reason
+from p where order_ts is null or ship_ts is null or retailer_id is null
+"""
