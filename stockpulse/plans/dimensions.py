@@ -9,8 +9,6 @@ per-module load flags.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,16 +217,25 @@ def load_dimensions(
     A module whose load flag is true is skipped. Otherwise its table is
     written (products, locations, customers, retailers, inventory, in that
     order) and only then is its flag set, in ``target_dir/load_marks``.
-    Flags already written there win over ``load_marks``, so a second run
-    writes nothing. Returns ``module, created_before, rows_written``.
-
-    The flag table holds one row per module and is the only thing read to
-    the driver.
+    That flag table starts as a copy of ``load_marks`` and then wins over
+    it, so a second run writes nothing. A module table is only (re)written
+    while its flag is unset, which also replaces the remains of a run that
+    failed before setting the flag. Returns ``module, created_before,
+    rows_written``.
+
+    The flags, one row per module and update, are the only rows read to the
+    driver.
     """
     marks_path = os.path.join(target_dir, "load_marks")
     stored = _read_or_none(spark, marks_path)
-    marks = stored if stored is not None else load_marks
-    flags = {r["module"]: bool(r["created"]) for r in marks.select("module", "created").collect()}
+    if stored is None:
+        # First run on this target: start the flag table from the given flags.
+        load_marks.select("module", "created").write.mode("append").parquet(marks_path)
+        stored = spark.read.parquet(marks_path)
+    # Flags only go from unset to set, and each set appends a row, so the
+    # current flag of a module is the largest value written for it.
+    current = stored.groupBy("module").agg(F.max(F.col("created").cast("int")).alias("created"))
+    flags = {r["module"]: r["created"] == 1 for r in current.collect()}
     for m in LOAD_ORDER:
         flags.setdefault(m, False)
 
@@ -246,20 +253,16 @@ def load_dimensions(
             return dim_customers(order_lines, build("locations"))
         return inventory_init(build("products"), build("retailers"), seed)
 
-    builders: dict[str, Callable[[], DataFrame]] = {m: (lambda m=m: build(m)) for m in LOAD_ORDER}
     report = []
     for module in LOAD_ORDER:
         before = flags[module]
         written = 0
         if not before:
             path = os.path.join(target_dir, module)
-            builders[module]().write.mode("overwrite").parquet(path)
+            build(module).write.mode("overwrite").parquet(path)
             written = spark.read.parquet(path).count()
             flags[module] = True
-            spark.createDataFrame(sorted(flags.items()), schemas.LOAD_MARKS).coalesce(1).write.mode(
-                "overwrite"
-            ).parquet(marks_path + "_next")
-            spark.read.parquet(marks_path + "_next").write.mode("overwrite").parquet(marks_path)
+            spark.createDataFrame([(module, True)], schemas.LOAD_MARKS).write.mode("append").parquet(marks_path)
         report.append((module, before, written))
     return spark.createDataFrame(report, "module string, created_before boolean, rows_written bigint")
 

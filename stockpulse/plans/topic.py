@@ -150,7 +150,8 @@ def publish_replay(
     after a failure rewrites the same ``from=N`` folder, so no event is lost
     or sent twice. Lines that cannot be sent (unreadable dates, no retailer
     for the address) are written to ``out_dir/quarantine``. Returns the new
-    position (the largest sequence number sent).
+    position (the largest sequence number sent). Read the position back with
+    ``max(num_sent)`` over ``out_dir/replay_state``.
     """
     sent = replay_state.select(F.coalesce(F.max("num_sent"), F.lit(0).cast("long"))).first()[0]
     pending = replay_orders(order_lines, retailer_sites, replay_state)
@@ -161,10 +162,12 @@ def publish_replay(
     else:
         records.write.mode("overwrite").parquet(os.path.join(out_dir, "records", f"from={sent + 1}"))
     last = pending.select(F.max("seq")).first()[0] or sent
+    # The position only grows: each run appends its end position and readers
+    # take the largest, so no earlier state is ever rewritten.
     state = spark.createDataFrame([(1, int(last))], schemas.REPLAY_STATE)
-    state.write.mode("overwrite").parquet(os.path.join(out_dir, "replay_state"))
+    state.write.mode("append").parquet(os.path.join(out_dir, "replay_state"))
     unsendable = lines_quarantine(order_lines, retailer_sites)
-    unsendable.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    unsendable.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"from={sent + 1}"))
     return int(last)
 
 

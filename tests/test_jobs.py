@@ -47,8 +47,8 @@ def test_load_dimensions_once(spark, odd):
     ).count()
     second = dimensions.load_dimensions(spark, lines, marks, target).collect()
     assert all(r.created_before and r.rows_written == 0 for r in second)
-    stored = {r.module: r.created for r in spark.read.parquet(os.path.join(target, "load_marks")).collect()}
-    assert all(stored[m] for m in dimensions.LOAD_ORDER)
+    stored = spark.read.parquet(os.path.join(target, "load_marks")).groupBy("module").agg(F.max("created").alias("c"))
+    assert all({r.module: r.c for r in stored.collect()}[m] for m in dimensions.LOAD_ORDER)
 
 
 def test_replay_resumes_without_gaps(spark, sf001):
@@ -58,7 +58,7 @@ def test_replay_resumes_without_gaps(spark, sf001):
     start = spark.createDataFrame([(1, 100)], "id int, num_sent long")
     pos = topic.publish_replay(spark, lines, sites, start, out)
     state = spark.read.parquet(os.path.join(out, "replay_state"))
-    assert state.first().num_sent == pos
+    assert state.agg(F.max("num_sent")).first()[0] == pos
     again = topic.publish_replay(spark, lines, sites, state, out)
     assert again == pos
     records = spark.read.parquet(os.path.join(out, "records"))
