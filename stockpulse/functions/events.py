@@ -17,14 +17,16 @@ def is_json_object(value: Column) -> Column:
     return F.json_object_keys(value).isNotNull() & value.rlike(r"\}\s*$")
 
 
-def decode_event(value: Column) -> Column:
+def decode_event(value: Column, fail_fast: bool = False) -> Column:
     """The 14 event fields as a struct.
 
     Fields are matched by exact name; a missing field, a JSON null or a value
     of the wrong JSON type (such as a quoted number) gives null for that field
-    only. Values that are not a JSON object decode to all-null fields.
+    only. Values that are not a JSON object decode to all-null fields. With
+    ``fail_fast`` the query fails instead on any value that does not decode
+    cleanly.
     """
-    return F.from_json(value, schemas.ORDER_EVENT, {"mode": "PERMISSIVE"})
+    return F.from_json(value, schemas.ORDER_EVENT, {"mode": "FAILFAST" if fail_fast else "PERMISSIVE"})
 
 
 def encode_event(*fields: str) -> Column:

@@ -265,6 +265,10 @@ def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpis(recent_window(spark, data_dir))
 
 
+def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.kpi_tiles(kpis(spark, data_dir))
+
+
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.status_counts(recent_window(spark, data_dir))
 

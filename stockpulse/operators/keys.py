@@ -36,3 +36,15 @@ def number_rows(df: DataFrame, order: Sequence[str], id_col: str) -> DataFrame:
         (F.col("__nr_before") + F.col("__nr_mono") - F.col("__nr_first") + 1).alias(id_col),
         *[F.col(c) for c in df.columns],
     )
+
+
+def new_keys(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
+    """Rows of ``new`` whose ``key`` does not occur in ``old``.
+
+    An ``old`` table without that column counts as empty. The anti join
+    keeps only the key of ``old``, so the optimizer can broadcast it when
+    its measured size allows.
+    """
+    if key not in old.columns:
+        return new
+    return new.join(old.select(key).where(F.col(key).isNotNull()), key, "left_anti")

@@ -89,6 +89,16 @@ def kpis(rows: DataFrame) -> DataFrame:
     )
 
 
+def kpi_tiles(kpi_row: DataFrame) -> DataFrame:
+    """The KPIs as the dashboard shows them: shipping days to 2 decimals,
+    gross sales in millions to 2 decimals, the row count."""
+    return kpi_row.select(
+        F.round("avg_shipping_days", 2).alias("avg_shipping_days"),
+        F.round(F.col("total_gross_sales") / 1e6, 2).alias("total_gross_sales_millions"),
+        "total_orders",
+    )
+
+
 def status_counts(rows: DataFrame) -> DataFrame:
     """Rows per non-null status."""
     return rows.where(F.col("delivery_status").isNotNull()).groupBy("delivery_status").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockpulse import schemas
 from stockpulse.functions import dates, events
-from stockpulse.operators.keys import number_rows
+from stockpulse.operators.keys import new_keys, number_rows
 from stockpulse.operators.dedup import distinct_lines
 from stockpulse.plans.lines import CUSTOMER_ADDRESS, ORDER_EVENTS_SQL, PARSED_LINES_SQL, order_events, readable_dates, with_retailer
 from stockpulse.sources.topic import KafkaTopic
@@ -40,7 +40,7 @@ def once_per_record(messages: DataFrame) -> DataFrame:
     return messages.select(*RECORD).distinct()
 
 
-def decoded(records: DataFrame) -> DataFrame:
+def decoded(records: DataFrame, fail_fast: bool = False) -> DataFrame:
     """Records with ``is_valid`` (value is one JSON object) and the 14 fields.
 
     The value is parsed inside a generator (``inline`` of a one-element
@@ -50,7 +50,9 @@ def decoded(records: DataFrame) -> DataFrame:
     once however many predicates later queries add.
     """
     value = F.col("msg_value")
-    parsed = F.struct(events.is_json_object(value).alias("is_valid"), events.decode_event(value).alias("_e"))
+    parsed = F.struct(
+        events.is_json_object(value).alias("is_valid"), events.decode_event(value, fail_fast).alias("_e")
+    )
     exploded = records.select(*records.columns, F.inline(F.array(parsed)))
     fields = [F.when(F.col("is_valid"), F.col(f"_e.{f}")).alias(f) for f in schemas.EVENT_FIELDS]
     return exploded.select(*records.columns, "is_valid", *fields)
@@ -103,7 +105,7 @@ def new_products(messages: DataFrame, product_catalog: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("n_events"))
     )
-    return counts.join(product_catalog.select("product_id"), "product_id", "left_anti")
+    return new_keys(counts, product_catalog, "product_id")
 
 
 REPLAY_COLUMNS = ["seq", "msg_key", *schemas.EVENT_FIELDS]

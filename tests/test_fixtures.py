@@ -294,3 +294,27 @@ def test_seasonal_model_recovers_synthetic_series():
     assert np.max(np.abs(out.yhat - truth)) < 0.1
     two = pdf.iloc[[0, 5]].assign(last_day=int(days[5]))
     assert np.allclose(np.diff(forecast.fit_series(two).yhat), (y[5] - y[0]) / 5, rtol=0.05)
+
+
+def test_kpi_tiles_and_new_keys(spark):
+    from stockpulse.operators.keys import new_keys
+
+    row = spark.createDataFrame([(3.456, 12_345_678.9, 10)], "avg_shipping_days double, total_gross_sales double, total_orders long")
+    tile = dashboard.kpi_tiles(row).first()
+    assert (tile.avg_shipping_days, tile.total_gross_sales_millions, tile.total_orders) == (3.46, 12.35, 10)
+    new = spark.createDataFrame([(2,), (3,), (3,)], "product_id long")
+    old = spark.createDataFrame([(1,), (2,)], "product_id long")
+    assert sorted(r.product_id for r in new_keys(new, old, "product_id").collect()) == [3, 3]
+    no_column = spark.createDataFrame([(1,)], "other long")
+    assert new_keys(new, no_column, "product_id").count() == 3
+
+
+def test_fail_fast_decoding(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    msgs = spark.createDataFrame(
+        [(0, 0, "1", '{"order_id": 5, "item_quantity": "2"}', dt.datetime(2025, 1, 6))], schemas.ORDER_MESSAGES
+    )
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        topic.decoded(msgs, fail_fast=True).collect()
