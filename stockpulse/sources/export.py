@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpulse import schemas
+from stockpulse.operators.keys import number_rows
 
 # Header spelling of the export file, in the order of schemas.ORDER_LINES
 # (without the input position, which is added on read).
@@ -47,9 +48,11 @@ EXPORT_HEADER = {
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the export CSV into the order_lines layout.
 
-    The file has no position column; ``pos`` is taken from the file name and
-    byte offset order (``monotonically_increasing_id``), which is stable for
-    a given set of input files and increases with the line order in each.
+    The file has no position column. ``pos`` (1, 2, ...) follows the line
+    order of the files: lines are ordered by file path, then the start of
+    the split they were read from, then their order within the split, and
+    numbered with the parallel dense numbering of ``operators.keys`` (Spark
+    packs splits into tasks by size, so task order alone is not file order).
     """
     fields = [f for f in schemas.ORDER_LINES.fields if f.name != "pos"]
     csv_schema = T.StructType(
@@ -62,7 +65,11 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return raw.select(
-        F.monotonically_increasing_id().alias("pos"),
+    located = raw.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
         *[F.col(f"`{EXPORT_HEADER[f.name]}`").alias(f.name) for f in fields],
     )
+    numbered = number_rows(located, ["_file", "_block", "_row"], "pos")
+    return numbered.select("pos", *[f.name for f in fields])

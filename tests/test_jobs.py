@@ -133,12 +133,24 @@ def test_export_csv_reader(spark):
         f.write(",".join(header) + "\n" + row + "\n" + row.replace(",1,1360,", ",2,1360,") + "\n")
     df = read_export_csv(spark, path)
     rows = df.orderBy("pos").collect()
-    assert len(rows) == 2 and rows[0].pos < rows[1].pos
+    assert [r.pos for r in rows] == [1, 2] and [r.order_item_id for r in rows] == [1, 2]
     assert rows[0].product_name == "Señora Tent"
     assert float(rows[0].product_price) == 327.75 and rows[0].customer_zipcode == 725.0
     assert rows[0].order_zipcode is None
     assert df.columns == [f.name for f in schemas.ORDER_LINES.fields]
 
+    # Two files, the second larger (read first by size): positions follow
+    # file order, then line order.
+    folder = tempfile.mkdtemp(prefix="stockpulse-csv2-")
+    for name, ids in (("a.csv", [10, 11]), ("b.csv", [20, 21, 22, 23, 24])):
+        with open(os.path.join(folder, name), "w", encoding="iso-8859-1") as f:
+            f.write(",".join(header) + "\n")
+            for i in ids:
+                f.write(row.replace(",1,1360,", f",{i},1360,") + "\n")
+    both = read_export_csv(spark, folder).orderBy("pos").collect()
+    assert [r.order_item_id for r in both] == [10, 11, 20, 21, 22, 23, 24]
+    assert [r.pos for r in both] == list(range(1, 8))
+
 
 def test_sql_views(spark, sf001):
     views = jobs.register_views(spark, sf001)
