@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockpulse import schemas
 
+# Event fields whose JSON value must be a string.
+TEXT_FIELDS = frozenset(f.name for f in schemas.ORDER_EVENT.fields if isinstance(f.dataType, T.StringType))
+
+_PARSE_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.VariantType()) if f.name in TEXT_FIELDS else f for f in schemas.ORDER_EVENT.fields]
+)
+
 
 def is_json_object(value: Column) -> Column:
     """True when ``value`` is one complete JSON object, false otherwise.
@@ -18,15 +26,34 @@ def is_json_object(value: Column) -> Column:
 
 
 def decode_event(value: Column, fail_fast: bool = False) -> Column:
-    """The 14 event fields as a struct.
+    """The value parsed once with the 14-field event schema.
+
+    Fields are matched by exact name; extra fields are ignored. Values that
+    are not a JSON object decode to all-null fields. Number fields parse
+    strictly (a quoted number or a fraction in an integer field gives null).
+    Text fields parse as variants, so their JSON type survives the parse;
+    take every field through ``event_field``, which applies the type rule to
+    them. With ``fail_fast`` the parse fails instead on any number field that
+    does not decode cleanly.
+    """
+    return F.from_json(value, _PARSE_SCHEMA, {"mode": "FAILFAST" if fail_fast else "PERMISSIVE"})
+
+
+def event_field(event: Column, name: str, fail_fast: bool = False) -> Column:
+    """Field ``name`` of a ``decode_event`` struct with its event type.
 
-    Fields are matched by exact name; a missing field, a JSON null or a value
-    of the wrong JSON type (such as a quoted number) gives null for that field
-    only. Values that are not a JSON object decode to all-null fields. With
-    ``fail_fast`` the query fails instead on any value that does not decode
-    cleanly.
+    A missing field, a JSON null or a value of the wrong JSON type gives
+    null; text values are kept exactly. With ``fail_fast`` a text field
+    holding a number, boolean, object or array fails the query.
     """
-    return F.from_json(value, schemas.ORDER_EVENT, {"mode": "FAILFAST" if fail_fast else "PERMISSIVE"})
+    field = event[name]
+    if name not in TEXT_FIELDS:
+        return field
+    kind = F.schema_of_variant(field)
+    text = F.when(kind == "STRING", F.variant_get(field, "$", "string"))
+    if fail_fast:
+        return text.when(kind != "VOID", F.raise_error(F.concat(F.lit(f"{name} is not text: "), kind)))
+    return text
 
 
 def encode_event(*fields: str) -> Column:

@@ -54,7 +54,9 @@ def decoded(records: DataFrame, fail_fast: bool = False) -> DataFrame:
         events.is_json_object(value).alias("is_valid"), events.decode_event(value, fail_fast).alias("_e")
     )
     exploded = records.select(*records.columns, F.inline(F.array(parsed)))
-    fields = [F.when(F.col("is_valid"), F.col(f"_e.{f}")).alias(f) for f in schemas.EVENT_FIELDS]
+    fields = [
+        F.when(F.col("is_valid"), events.event_field(F.col("_e"), f, fail_fast)).alias(f) for f in schemas.EVENT_FIELDS
+    ]
     return exploded.select(*records.columns, "is_valid", *fields)
 
 

@@ -212,6 +212,20 @@ def test_json_decoding(spark):
     assert dec[2].order_id == 5
     rej = {r.msg_offset: r.reason for r in topic.order_rejects(msgs).collect()}
     assert rej == {3: "malformed json", 4: "null value", 5: "malformed json"}
+    # Text fields hold only JSON strings: numbers, booleans, objects and nulls
+    # give null, escapes are decoded, other fields of the record are kept.
+    typed = [
+        '{"order_id": 7, "status": 5, "shipping_mode": "Standard Class"}',
+        '{"order_id": 8, "status": true, "delivery_status": {"a": 1}, "order_date": ["x"]}',
+        '{"order_id": 9, "status": null, "shipping_data": "caf\\u00e9 \\"x\\"", "late_risk": 1.5}',
+    ]
+    tmsgs = spark.createDataFrame(
+        [(1, i, "1", v, dt.datetime(2025, 1, 6)) for i, v in enumerate(typed)], schemas.ORDER_MESSAGES
+    )
+    got = {r.order_id: r for r in topic.decode_orders(tmsgs).collect()}
+    assert got[7].status is None and got[7].shipping_mode == "Standard Class"
+    assert (got[8].status, got[8].delivery_status, got[8].order_date) == (None, None, None)
+    assert got[9].status is None and got[9].shipping_data == 'caf\u00e9 "x"' and got[9].late_risk is None
     enc = spark.createDataFrame([(None, 1)], "status string, order_id long").select(events.encode_event("status", "order_id"))
     assert enc.first()[0] == '{"status":null,"order_id":1}'
 
@@ -318,3 +332,8 @@ def test_fail_fast_decoding(spark):
     )
     with pytest.raises((PySparkException, Py4JJavaError)):
         topic.decoded(msgs, fail_fast=True).collect()
+    text_number = msgs.withColumn("msg_value", F.lit('{"order_id": 5, "status": 3}'))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        topic.decoded(text_number, fail_fast=True).collect()
+    clean = msgs.withColumn("msg_value", F.lit('{"order_id": 5, "status": "CLOSED", "shipping_mode": null}'))
+    assert topic.decoded(clean, fail_fast=True).first().status == "CLOSED"
