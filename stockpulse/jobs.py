@@ -183,6 +183,10 @@ def reorder_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.reorder_items(inventory_balance(spark, data_dir))
 
 
+def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.reorder_alerts(inventory_balance(spark, data_dir), _t(spark, data_dir, "retailer_sites"))
+
+
 # --- streaming jobs, run until caught up ----------------------------------------
 
 

@@ -136,6 +136,17 @@ def test_inventory_balance_and_last_write(spark):
     assert sorted(r.new_quantity for r in joined) == [0, 46, 47]
 
 
+def test_reorder_alerts(spark):
+    # Retailer 1 has an empty position, one exactly at its level and one above;
+    # retailer 2 is all above; retailer 3 has no site row, so no name.
+    inv = spark.createDataFrame(
+        [(1, 1, 0, 10), (2, 1, 5, 5), (3, 1, 9, 2), (1, 2, 20, 10), (1, 3, 1, 4)], schemas.STOCK_SNAPSHOT
+    )
+    sites = spark.createDataFrame([(1, "North Co", "US", "CA", "Fresno"), (2, "South Co", "US", "TX", "Waco")], schemas.RETAILER_SITES)
+    got = {r.retailer_id: tuple(r)[1:] for r in inventory.reorder_alerts(inv, sites).collect()}
+    assert got == {1: ("North Co", 3, 2, 1, 10), 2: ("South Co", 1, 0, 0, 0), 3: (None, 1, 1, 0, 3)}
+
+
 def test_int_average(spark):
     rows = [("2015/01/01", 1, 1, "COMPLETE", d, 1, 0, 1) for d in (1, 2, 2)]
     df = spark.createDataFrame(
