@@ -252,6 +252,10 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- dashboard ----------------------------------------------------------------
 
 
+def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.delivery_by_state(countable_events(spark, data_dir), _t(spark, data_dir, "retailer_sites"))
+
+
 def order_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.order_view(
         daily_aggregates(spark, data_dir),

@@ -1,4 +1,5 @@
-"""Dashboard queries over the enriched daily aggregates (the order view)."""
+"""Dashboard queries over the enriched daily aggregates (the order view), and
+the delivery performance per region over the counted order events."""
 
 from __future__ import annotations
 
@@ -6,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions import dates
-from stockpulse.plans.aggregates import DAILY_AGGREGATES_SQL
+from stockpulse.plans.aggregates import COUNTABLE_EVENTS_SQL, DAILY_AGGREGATES_SQL
 from stockpulse.plans.inventory import INVENTORY_BALANCE_SQL
 from stockpulse.operators.ranges import explode_days
 from stockpulse.operators.topk import top_k
@@ -193,6 +194,42 @@ def late_penalty(rows: DataFrame, seed: int | None = None) -> DataFrame:
 
 # --- SQL statements of the same results (DuckDB dialect), used as test oracles.
 
+def delivery_by_state(countable: DataFrame, retailer_sites: DataFrame) -> DataFrame:
+    """Delivery performance per retailer country and state over every
+    counted order event: events, mean real and scheduled shipping days, the
+    share flagged as late risk, the number shipped later than scheduled, and
+    units.
+
+    Sums and counts are first combined per retailer (partial aggregation on
+    each mapper, so a retailer or state holding a large share of the events
+    is reduced before any shuffle); the small per-retailer table is then
+    joined to its site and rolled up to the state. Means are exact: they
+    divide summed values by summed counts, never average the averages.
+    """
+    measures = ["real_shipping_days", "scheduled_shipping_days", "late_risk"]
+    per_retailer = countable.groupBy("retailer_id").agg(
+        F.count(F.lit(1)).alias("_events"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in measures],
+        *[F.count(c).alias(f"_n_{c}") for c in measures],
+        F.count_if(F.col("real_shipping_days") > F.col("scheduled_shipping_days")).alias("_delayed"),
+        F.sum("item_quantity").alias("_units"),
+    )
+    sites = retailer_sites.select("retailer_id", "retailer_country", "retailer_state")
+    per_state = per_retailer.join(sites, "retailer_id").groupBy("retailer_country", "retailer_state")
+
+    def mean(c: str):
+        return F.try_divide(F.sum(f"_sum_{c}").cast("double"), F.sum(f"_n_{c}"))
+
+    return per_state.agg(
+        F.sum("_events").alias("events"),
+        mean("real_shipping_days").alias("avg_real_shipping_days"),
+        mean("scheduled_shipping_days").alias("avg_scheduled_shipping_days"),
+        mean("late_risk").alias("late_share"),
+        F.sum("_delayed").alias("delayed"),
+        F.sum("_units").alias("total_item_quantity"),
+    )
+
+
 ORDER_VIEW_SQL = f"""
 with daily as ({DAILY_AGGREGATES_SQL}),
 inv as ({INVENTORY_BALANCE_SQL})
@@ -261,3 +298,14 @@ from ({PRESET_RANGE_SQL}) r left join ({ORDER_VIEW_SQL}) v
   on v.order_date between r.start_date and r.end_date
 group by r.request_id, r.start_date, r.end_date
 """
+
+DELIVERY_BY_STATE_SQL = f"""
+select r.retailer_country, r.retailer_state, count(*) as events,
+       avg(e.real_shipping_days) as avg_real_shipping_days,
+       avg(e.scheduled_shipping_days) as avg_scheduled_shipping_days,
+       avg(e.late_risk) as late_share,
+       count(*) filter (where e.real_shipping_days > e.scheduled_shipping_days) as delayed,
+       sum(e.item_quantity) as total_item_quantity
+from ({COUNTABLE_EVENTS_SQL}) e join retailer_sites r using (retailer_id)
+group by r.retailer_country, r.retailer_state
+"""

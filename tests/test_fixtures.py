@@ -147,6 +147,26 @@ def test_reorder_alerts(spark):
     assert got == {1: ("North Co", 3, 2, 1, 10), 2: ("South Co", 1, 0, 0, 0), 3: (None, 1, 1, 0, 3)}
 
 
+def test_delivery_by_state(spark):
+    # Retailers 1 and 2 share a state, retailer 3 is alone in its state and
+    # reports no real shipping days; one late-risk value is missing.
+    cols = "ds string, product_id long, retailer_id long, order_status string, real_shipping_days int, scheduled_shipping_days int, late_risk int, item_quantity int"
+    ev = spark.createDataFrame(
+        [
+            ("2015/01/01", 1, 1, "COMPLETE", 4, 2, 1, 3),
+            ("2015/01/01", 1, 2, "COMPLETE", 1, 2, 0, 1),
+            ("2015/01/02", 2, 2, "PENDING", 3, 3, None, None),
+            ("2015/01/02", 2, 3, "PENDING", None, 4, 1, 2),
+        ],
+        cols,
+    )
+    sites = spark.createDataFrame(
+        [(1, "A", "US", "CA", "Fresno"), (2, "B", "US", "CA", "Davis"), (3, "C", "US", "TX", "Waco")], schemas.RETAILER_SITES
+    )
+    got = {r.retailer_state: tuple(r)[2:] for r in dashboard.delivery_by_state(ev, sites).collect()}
+    assert got == {"CA": (3, 8 / 3, 7 / 3, 0.5, 1, 4), "TX": (1, None, 4.0, 1.0, 0, 2)}
+
+
 def test_int_average(spark):
     rows = [("2015/01/01", 1, 1, "COMPLETE", d, 1, 0, 1) for d in (1, 2, 2)]
     df = spark.createDataFrame(
