@@ -16,6 +16,7 @@ from stockpulse import schemas
 from stockpulse.functions import address
 from stockpulse.operators.dedup import distinct_lines, keep_last
 from stockpulse.operators.keys import number_rows
+from stockpulse.session import checkpoint_root
 from stockpulse.plans.lines import DISTINCT_LINES_SQL, clean_zip_sql, first_product_rows, state_region_sql
 
 # Bootstrap order of the dimension modules (customers need locations,
@@ -45,23 +46,31 @@ CUSTOMER_COLUMNS = [
     "customer_zipcode",
     "customer_country",
 ]
+PRODUCT_COLUMNS = ["product_card_id", "product_name", "category_name", "product_price"]
+RETAILER_COLUMNS = ["customer_country", "customer_state", "customer_city"]
+# Every export column a dimension reads, for one shared dedup of the export.
+DIMENSION_COLUMNS = list(dict.fromkeys(PRODUCT_COLUMNS + ADDRESS_SOURCE_COLUMNS + CUSTOMER_COLUMNS + RETAILER_COLUMNS))
 
 
-def dim_products(order_lines: DataFrame) -> DataFrame:
+def _lines(order_lines: DataFrame, columns: list[str], deduped: bool) -> DataFrame:
+    """The export once per line: as given when ``deduped`` (already the output
+    of ``distinct_lines``), else deduplicated with only ``columns`` kept."""
+    return order_lines if deduped else distinct_lines(order_lines, columns)
+
+
+def dim_products(order_lines: DataFrame, deduped: bool = False) -> DataFrame:
     """One row per product id with the name, category and price of its first line."""
-    first = first_product_rows(
-        distinct_lines(order_lines, ["product_card_id", "product_name", "category_name", "product_price"])
-    )
+    first = first_product_rows(_lines(order_lines, PRODUCT_COLUMNS, deduped))
     return first.select("product_id", "product_name", "category", "product_price")
 
 
-def dim_retailers(order_lines: DataFrame) -> DataFrame:
+def dim_retailers(order_lines: DataFrame, deduped: bool = False) -> DataFrame:
     """One retailer per distinct customer address, numbered by first appearance.
 
     The company name is invented from the city and the id, so it is never
     null and differs between rows.
     """
-    lines = distinct_lines(order_lines, ["customer_country", "customer_state", "customer_city"])
+    lines = _lines(order_lines, RETAILER_COLUMNS, deduped)
     triples = lines.groupBy("customer_country", "customer_state", "customer_city").agg(
         F.min("pos").alias("_first")
     )
@@ -98,7 +107,7 @@ def _addresses(lines: DataFrame) -> DataFrame:
     return customer.unionByName(order)
 
 
-def dim_locations(order_lines: DataFrame) -> DataFrame:
+def dim_locations(order_lines: DataFrame, deduped: bool = False) -> DataFrame:
     """Distinct customer and order addresses, numbered by first appearance.
 
     The sequence is every line's customer address in ``pos`` order, then
@@ -108,7 +117,7 @@ def dim_locations(order_lines: DataFrame) -> DataFrame:
     address, else its smallest order position; two plain ``min``s keep the
     aggregation a hash aggregation.
     """
-    addresses = _addresses(distinct_lines(order_lines, ADDRESS_SOURCE_COLUMNS))
+    addresses = _addresses(_lines(order_lines, ADDRESS_SOURCE_COLUMNS, deduped))
     firsts = addresses.groupBy(*ADDRESS).agg(
         F.min(F.when(F.col("part") == 0, F.col("pos"))).alias("_cust"),
         F.min(F.when(F.col("part") == 1, F.col("pos"))).alias("_ord"),
@@ -122,16 +131,16 @@ def dim_locations(order_lines: DataFrame) -> DataFrame:
     return numbered.select("location_id", *ADDRESS)
 
 
-def dim_customers(order_lines: DataFrame, locations: DataFrame | None = None) -> DataFrame:
+def dim_customers(order_lines: DataFrame, locations: DataFrame | None = None, deduped: bool = False) -> DataFrame:
     """One row per customer with its latest line's details and address id.
 
     The address id is the smallest location id whose five address fields
     equal the customer's (nulls equal). ``locations`` defaults to
     ``dim_locations`` of the same export.
     """
-    lines = distinct_lines(order_lines, CUSTOMER_COLUMNS)
+    lines = _lines(order_lines, CUSTOMER_COLUMNS, deduped)
     if locations is None:
-        locations = dim_locations(order_lines)
+        locations = dim_locations(order_lines, deduped)
     latest = keep_last(
         lines.select(
             "customer_id",
@@ -223,6 +232,10 @@ def load_dimensions(
     failed before setting the flag. Returns ``module, created_before,
     rows_written``.
 
+    The export is deduplicated once, with the columns of all four export
+    dimensions, and checkpointed; each dimension is built from that copy, so
+    the export is shuffled once however many modules are loaded.
+
     The flags, one row per module and update, are the only rows read to the
     driver.
     """
@@ -242,15 +255,23 @@ def load_dimensions(
     def table(name: str) -> DataFrame | None:
         return _read_or_none(spark, os.path.join(target_dir, name))
 
+    shared: list[DataFrame] = []
+
+    def export_lines() -> DataFrame:
+        if not shared:
+            checkpoint_root(spark)
+            shared.append(distinct_lines(order_lines, DIMENSION_COLUMNS).checkpoint(eager=True))
+        return shared[0]
+
     def build(name: str) -> DataFrame:
         if name in ("products", "locations", "retailers"):
             present = table(name)
             if present is not None:
                 return present
             make = {"products": dim_products, "locations": dim_locations, "retailers": dim_retailers}[name]
-            return make(order_lines)
+            return make(export_lines(), deduped=True)
         if name == "customers":
-            return dim_customers(order_lines, build("locations"))
+            return dim_customers(export_lines(), build("locations"), deduped=True)
         return inventory_init(build("products"), build("retailers"), seed)
 
     report = []

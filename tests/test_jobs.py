@@ -45,6 +45,14 @@ def test_load_dimensions_once(spark, odd):
     assert first["inventory"][1] == jobs.dim_products(spark, odd).count() * spark.read.parquet(
         os.path.join(target, "retailers")
     ).count()
+    # Tables built from the shared deduplicated export equal the dimensions
+    # built on their own from the raw export.
+    alone = {"products": jobs.dim_products, "locations": jobs.dim_locations, "customers": jobs.dim_customers, "retailers": jobs.dim_retailers}
+    for module, job in alone.items():
+        if not first[module][0]:
+            written = spark.read.parquet(os.path.join(target, module))
+            expected = job(spark, odd)
+            assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0, module
     second = dimensions.load_dimensions(spark, lines, marks, target).collect()
     assert all(r.created_before and r.rows_written == 0 for r in second)
     stored = spark.read.parquet(os.path.join(target, "load_marks")).groupBy("module").agg(F.max("created").alias("c"))
