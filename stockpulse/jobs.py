@@ -103,6 +103,10 @@ def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.select(*lines.EVENT_COLUMNS)
 
 
+def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topic.json_roundtrip(order_events(spark, data_dir))
+
+
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines the replay cannot send (bad dates, no retailer), written
     to a quarantine table."""

@@ -136,6 +136,18 @@ def replay_messages(replayed: DataFrame) -> DataFrame:
     )
 
 
+def json_roundtrip(event_rows: DataFrame) -> DataFrame:
+    """Order events encoded as topic values and decoded back, by ``pos``.
+
+    The codec the replay writes and the stream reads, applied to every event
+    in one projection; the result equals the input's 14 fields exactly
+    (nulls, texts with quotes or accents, numbers) when the two agree.
+    """
+    value = events.encode_event()
+    decoded_value = event_rows.select("pos", events.decode_event(value).alias("_e"))
+    return decoded_value.select("pos", *[events.event_field(F.col("_e"), f).alias(f) for f in schemas.EVENT_FIELDS])
+
+
 
 def publish_replay(
     spark: SparkSession,
@@ -290,3 +302,6 @@ select pos, case when order_ts is null then 'bad order_date' when ship_ts is nul
                  else 'no retailer' end as reason
 from p where order_ts is null or ship_ts is null or retailer_id is null
 """
+
+# The round trip returns the events unchanged.
+JSON_ROUNDTRIP_SQL = ORDER_EVENTS_SQL

@@ -167,6 +167,19 @@ def test_delivery_by_state(spark):
     assert got == {"CA": (3, 8 / 3, 7 / 3, 0.5, 1, 4), "TX": (1, None, 4.0, 1.0, 0, 2)}
 
 
+def test_json_roundtrip(spark):
+    # Made-up events: texts with quotes, backslashes, accents and a newline,
+    # all-null fields, and the largest long id.
+    cols = "pos long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.ORDER_EVENT.fields)
+    rows = [
+        (1, 'say "hi"', 2, 4, "Late\\delivery", 1, "2015/01/02 10:00", 9223372036854775807, 5, 3, "CLOSED",
+         "2015/01/03 10:00", "caf\u00e9\nline", 7, 8),
+        (2, *([None] * 14)),
+    ]
+    ev = spark.createDataFrame(rows, cols)
+    assert sorted(topic.json_roundtrip(ev).collect()) == sorted(ev.collect())
+
+
 def test_int_average(spark):
     rows = [("2015/01/01", 1, 1, "COMPLETE", d, 1, 0, 1) for d in (1, 2, 2)]
     df = spark.createDataFrame(
