@@ -227,6 +227,19 @@ def stream_inventory_last_write(spark: SparkSession, data_dir: str) -> DataFrame
     return _run(job, spark)
 
 
+def tail_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real-time order feed, run until it has caught up with the topic.
+
+    Follows the topic from its latest position (a file carrier starts from
+    the files it holds) and returns the valid orders appended to the feed.
+    Run it with a processing-time trigger (``streams.start_tail_orders``)
+    to keep following the topic.
+    """
+    folder = job_folder(spark, "tail_topic")
+    streams.start_tail_orders(spark, table_path(data_dir, "order_messages"), folder, available_now=True).awaitTermination()
+    return streams.read_feed(spark, folder)
+
+
 # --- data quality -------------------------------------------------------------
 
 
