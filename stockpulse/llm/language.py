@@ -23,16 +23,17 @@ PAD = 256
 
 
 def training_sample(labelled: DataFrame, rows: int = 2000, chars: int = 2000) -> list[tuple[str, str]]:
-    """At most ``rows`` (text, lang) pairs, chosen by a hash of the text, each an
-    excerpt of at most ``chars`` characters from a position that the hash picks."""
+    """At most ``rows`` different texts with their languages, those of the smallest
+    hashes, each an excerpt of at most ``chars`` characters from a position that the
+    hash picks."""
     h = F.xxhash64("text")
-    start = F.pmod(h, F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
-    sample = (
-        labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-        .select(h.alias("h"), F.substring(F.col("text"), start.cast("int"), F.lit(chars)).alias("text"), "lang")
-        .orderBy("h", "lang").limit(rows)
+    known = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select(h.alias("h"), "text", "lang")
+    last = known.select("h").distinct().orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    start = F.pmod("h", F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
+    sample = known.where(F.col("h") <= F.lit(last)).groupBy("h").agg(
+        F.min(F.struct(F.substring(F.col("text"), start.cast("int"), F.lit(chars)).alias("text"), "lang")).alias("s")
     )
-    return [(r.text, r.lang) for r in sample.collect()]
+    return [(r.s.text, r.s.lang) for r in sample.orderBy("h").collect()]
 
 
 def train(pairs: list[tuple[str, str]], units: int = 8, width: int = 12, steps: int = 500, batch: int = 128,
@@ -59,24 +60,26 @@ def train(pairs: list[tuple[str, str]], units: int = 8, width: int = 12, steps:
             at = rng.integers(0, max(1, len(texts[r]) - length + 1))
             piece = texts[r][at : at + length]
             ids[: len(piece), j] = piece
-        x, keep = p["E"][ids], {}
+        x, keep = np.ascontiguousarray(p["E"][ids].transpose(0, 2, 1)), {}
         h = gru.both_states(x, p, keep)
-        d = _softmax(h @ p["V"] + p["b"])
-        d[:, np.arange(batch), target[rows]] -= 1
-        d *= (ids != PAD)[:, :, None] / max(1, (ids != PAD).sum())
-        grads, dx = gru.backward(x, d @ p["V"].T, p, keep)
-        flat = d.reshape(-1, len(langs))
-        grads |= {"V": h.reshape(-1, 2 * units).T @ flat, "b": flat.sum(0)}
+        d = _softmax(p["V"].T @ h + p["b"][:, None])
+        d[:, target[rows], np.arange(batch)] -= 1
+        d *= (ids != PAD)[:, None] / np.float32(max(1, (ids != PAD).sum()))
+        grads, dx = gru.backward(x, p["V"] @ d, p, keep)
+        grads |= {"V": np.einsum("tub,tkb->uk", h, d, optimize=True), "b": d.sum((0, 2))}
         hot = np.zeros((257, ids.size), np.float32)
         hot[ids.ravel(), np.arange(ids.size)] = 1
-        grads["E"] = hot @ dx.reshape(-1, width)
+        grads["E"] = hot @ dx.transpose(0, 2, 1).reshape(-1, width)
         adam.step(grads)
     return p | {"langs": langs}
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+    """Over the languages of ``[steps, languages, batch]``."""
+    x = x - x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
 
 
 def probabilities(data: np.ndarray, bounds: np.ndarray, model: dict, length: int = 128) -> np.ndarray:
@@ -90,12 +93,13 @@ def probabilities(data: np.ndarray, bounds: np.ndarray, model: dict, length: int
     at = begin + np.arange(length)[:, None]
     real = at < bounds[1:][owner]
     ids = np.where(real, data[np.minimum(at, max(0, len(data) - 1))], PAD)
-    logits = model["b"]
+    logits = np.repeat(model["b"][None, :, None], length, axis=0)
     half = len(model["V"]) // 2
     for i, d in enumerate("fb"):
-        table = model["E"] @ model[f"W{d}"] + model[f"c{d}"]
-        logits = logits + gru.states(table[ids], model[f"U{d}"], d) @ model["V"][i * half : (i + 1) * half]
-    each = (_softmax(logits) * real[:, :, None]).sum(0)
+        table = np.ascontiguousarray((model["E"] @ model[f"W{d}"] + model[f"c{d}"]).T)
+        h = gru.states(lambda t, table=table: table.take(ids[t], axis=1), length, len(owner), model[f"U{d}"], d)
+        logits = logits + model["V"][i * half : (i + 1) * half].T @ h
+    each = np.einsum("tkb,tb->bk", _softmax(logits), real.astype(np.float32))
     out = np.zeros((len(sizes), len(model["langs"])))
     np.add.at(out, owner, each)
     return out / np.maximum(sizes, 1)[:, None]

@@ -64,15 +64,16 @@ def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _embed(p: dict, ids: np.ndarray) -> np.ndarray:
-    return np.concatenate([p["E0"][ids[0]], p["E1"][ids[1]], p["E2"][ids[2]]], axis=-1)
+    x = np.concatenate([p["E0"][ids[0]], p["E1"][ids[1]], p["E2"][ids[2]]], axis=-1)
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
 
 
 def _attend(h: np.ndarray, real: np.ndarray, p: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Attention over positions, the pooled state and the logit of each window."""
-    e = np.where(real, h @ p["q"], -1e9)
+    e = np.where(real, np.einsum("thb,h->tb", h, p["q"]), -1e9)
     a = np.exp(e - e.max(0))
     a /= a.sum(0)
-    pooled = np.einsum("tb,tbh->bh", a, h)
+    pooled = np.einsum("tb,thb->bh", a, h)
     return a, pooled, pooled @ p["w"] + p["b"]
 
 
@@ -87,7 +88,7 @@ def _logits(p: dict, ids: np.ndarray, at: np.ndarray, real: np.ndarray, batch: i
 def _fit(p: dict, ids: np.ndarray, at: np.ndarray, real: np.ndarray, pools: list[np.ndarray], steps: int, batch: int,
          rate: float, rng: np.random.Generator) -> None:
     """Train on windows drawn evenly from ``pools[0]`` (clean) and ``pools[1]`` (toxic)."""
-    adam = gru.Adam(p, rate)
+    adam = gru.Adam(p, rate, {"E0": 0.3, "E1": 0.3, "E2": 0.3})
     y = (np.arange(batch) % 2).astype(np.float32)
     for step in range(steps):
         adam.rate = rate * (1 - 0.9 * step / steps)
@@ -99,21 +100,40 @@ def _fit(p: dict, ids: np.ndarray, at: np.ndarray, real: np.ndarray, pools: list
         a, pooled, logit = _attend(h, mask, p)
         d = (gru.sigmoid(logit) - y) / batch
         dp = d[:, None] * p["w"]
-        de = a * (np.einsum("bh,tbh->tb", dp, h) - (dp * pooled).sum(1))
-        grads, dx = gru.backward(x, a[:, :, None] * dp + de[:, :, None] * p["q"], p, keep)
-        grads |= {"w": d @ pooled, "b": d.sum(keepdims=True), "q": np.einsum("tb,tbh->h", de, h)}
-        dx *= mask[:, :, None]
+        de = a * (np.einsum("bh,thb->tb", dp, h) - (dp * pooled).sum(1))
+        grads, dx = gru.backward(x, a[:, None] * dp.T + de[:, None] * p["q"][:, None], p, keep)
+        grads |= {"w": d @ pooled, "b": d.sum(keepdims=True), "q": np.einsum("tb,thb->h", de, h)}
+        dx *= mask[:, None]
         begin = 0
         for k in ("E0", "E1", "E2"):
             width = p[k].shape[1]
             grads[k] = np.stack([
-                np.bincount(w[int(k[1])].ravel(), dx[:, :, begin + c].ravel(), len(p[k])) for c in range(width)
+                np.bincount(w[int(k[1])].ravel(), dx[:, begin + c].ravel(), len(p[k])) for c in range(width)
             ], axis=1).astype(np.float32)
             begin += width
         grads["E0"][-1] = 0  # unknown words stay at zero
         adam.step(grads)
 
 
+def _different(found: words.Words, toxic: np.ndarray, hashes: int = 4, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """One text of each group of near copies, and the label that most of the group
+    has. Texts count as near copies if they share one of a few min-hashes of their
+    runs of ``n`` words; else a network learns the words of a much copied text
+    instead of what makes texts toxic."""
+    h = found.hashes()
+    first = np.ones(len(toxic), bool)
+    votes = np.zeros(len(toxic))
+    runs = [words.join_hashes(h[i:j], min(n, j - i)) if j > i else np.zeros(1, np.uint64) for i, j in zip(found.first[:-1], found.first[1:])]
+    for k in range(hashes):
+        least = np.array([words.mix(r + np.uint64(k)).min() for r in runs])
+        _, at, group, size = np.unique(least, return_index=True, return_inverse=True, return_counts=True)
+        once = np.zeros(len(toxic), bool)
+        once[at] = True
+        first &= once
+        votes += (np.bincount(group, toxic) / size)[group] / hashes
+    return np.flatnonzero(first), (votes > 0.5).astype(np.float32)
+
+
 def train(texts: list[str], toxic: np.ndarray, units: int = 8, steps: int = 300, batch: int = 256, least_share: float = 0.015,
           seed: int = 11) -> dict:
     """Fit the network. The vocabulary is every word in at least three texts and
@@ -129,6 +149,9 @@ def train(texts: list[str], toxic: np.ndarray, units: int = 8, steps: int = 300,
     rng = np.random.default_rng(seed)
     data, bounds = words.text_bytes(pa.array(texts, pa.string()))
     found = words.Words(data, bounds, words.NOT_ALPHANUMERIC, lower=True)
+    kept, voted = _different(found, toxic)
+    if len(kept) < len(texts) and len(set(voted[kept].tolist())) == 2:
+        return train([texts[i] for i in kept], voted[kept], units, steps, batch, least_share, seed)
     owner_of_word = np.repeat(np.arange(len(texts)), found.counts())
     pairs = np.unique(np.stack([found.hashes(), owner_of_word.astype(np.uint64)]), axis=1)
     vocabulary, docs = np.unique(pairs[0], return_counts=True)
