@@ -30,14 +30,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int = 3000, chars:
     """Texts and 0/1 labels of at most ``rows`` labelled documents, half of each
     class where there are enough, chosen by a hash of the doc_id among the texts
     of at most ``chars`` characters."""
-    parts = []
-    for toxic in (0, 1):
-        of = labels.where(F.col("toxic") == toxic).select("doc_id").distinct()
-        parts.append(
-            docs.where(F.length("text").between(1, chars)).select("doc_id", "text").join(of, "doc_id", "left_semi")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows // 2).select("text", F.lit(toxic).alias("toxic"))
-        )
-    got = parts[0].unionByName(parts[1]).collect()
+    fitting = docs.where(F.length("text").between(1, chars))
+    known = fitting.select("doc_id").join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
+    chosen = [
+        known.where(F.col("toxic") == toxic).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2)
+        for toxic in (0, 1)
+    ]
+    # only the chosen ids, at most ``rows``, go to the texts
+    texts = fitting.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    got = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("toxic", "doc_id").collect()
     return [r.text for r in got], np.array([r.toxic for r in got], np.float32)
 
 
