@@ -8,6 +8,8 @@ The model is small and its size is fixed by the notices below, not by the data.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,9 +82,14 @@ NOTICES = {
 LEAST_PROBABILITY, LEAST_LIKENESS = 0.5, 0.6
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), F.lit(0))
+
+
 def features(paragraph: Column) -> Column:
-    """Different words and word pairs of a paragraph, in lower case; punctuation parts words."""
-    ws = F.regexp_extract_all(F.lower(paragraph), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    """Different words and word pairs of a paragraph, in lower case. Words are runs of a to z
+    and digits, of which the notices consist."""
+    ws = _words(paragraph)
     pairs = lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat_ws(" ", a, b))
     return let(ws, lambda w: F.array_distinct(F.concat(w, F.when(F.size(w) > 1, pairs(w)).otherwise(w))))
 
@@ -92,8 +99,9 @@ def train(spark: SparkSession, background: list[str], steps: int = 400, rate: fl
     ``background`` paragraphs and look-alikes as ``unknown``.
 
     A fifth of the examples is kept out to calibrate the probabilities with a
-    temperature. Weights that stay under ``keep`` are dropped, so most words of
-    ordinary text have none.
+    temperature. Words of the background are no features, nor are pairs of them, and
+    weights that stay under ``keep`` are dropped: what is left are cue words and pairs
+    with one. A text without any cue word is thus ``unknown`` whatever else it says.
     """
     rng = np.random.default_rng(seed)
     filler = " ".join(background).split() or ["text"]
@@ -108,7 +116,8 @@ def train(spark: SparkSession, background: list[str], steps: int = 400, rate: fl
                 rows.append((" ".join(frame[:at] + cut + frame[at:]), family))
     got = spark.createDataFrame(rows, "paragraph string, family string").select("family", features(F.col("paragraph")).alias("f")).collect()
     classes = sorted(NOTICES)
-    vocabulary = sorted({f for r in got if r.family != UNKNOWN for f in r.f})
+    common = set(re.findall("[a-z0-9]+", " ".join(background).lower()))
+    vocabulary = sorted({f for r in got if r.family != UNKNOWN for f in r.f if not common.issuperset(f.split())})
     index = {f: i for i, f in enumerate(vocabulary)}
     x = np.zeros((len(got), len(vocabulary) + 1))
     x[:, -1] = 1
@@ -127,7 +136,8 @@ def train(spark: SparkSession, background: list[str], steps: int = 400, rate: fl
     loss = [-np.log(_softmax(x[apart] @ w / t)[y[apart] == 1] + 1e-12).mean() for t in np.linspace(0.5, 3, 26)]
     w /= np.linspace(0.5, 3, 26)[int(np.argmin(loss))]
     used = np.flatnonzero(np.abs(w[:-1]).max(1) > 0)
-    return {"classes": classes, "bias": w[-1].tolist(), "weights": {vocabulary[i]: w[i].tolist() for i in used}}
+    return {"classes": classes, "bias": w[-1].tolist(), "weights": {vocabulary[i]: w[i].tolist() for i in used},
+            "cues": sorted({c for i in used for c in vocabulary[i].split()} - common)}
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -148,7 +158,8 @@ def find_licences(docs: DataFrame, key: str, model: dict, text: str = "text") ->
     k = len(classes)
     flat = numbers(weights.values())
     place = F.map_from_arrays(F.split(F.lit("\n".join(weights)), "\n"), F.sequence(F.lit(0), F.lit(len(weights) - 1)))
-    lines = docs.select(F.col(key), F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "notice"))
+    cued = docs.where(F.exists(_words(F.col(text)), lambda w: w.isin(*model["cues"])))
+    lines = cued.select(F.col(key), F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "notice"))
     seen = lines.withColumn("f", F.filter(features(F.col("notice")), lambda f: f.isin(*weights))).where(F.size("f") >= 2)
     logits = F.aggregate(
         F.transform("f", lambda f: F.element_at(place, f)), numbers([model["bias"]]),
