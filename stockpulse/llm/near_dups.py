@@ -29,8 +29,8 @@ from stockpulse.sources.tables import table_path
 
 SHINGLE, SIMILARITY = 5, 0.75
 K = 64
-#: Documents of a block; a task holds two blocks.
-BLOCK = 512
+#: Documents of a block, by sketch and by text; a task holds two blocks.
+SKETCHES, TEXTS = 2048, 512
 _TOP = np.uint64(2**64 - 1)
 
 
@@ -193,10 +193,10 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", similarity: f
     # of lists with the same members one is enough
     lists = posts.groupBy("value").agg(F.count("id").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members")).where("n > 1")
     lists = lists.groupBy("n", "members").agg(F.min("value").alias("value")).select("value")
-    tiled = _tiles(posts.join(lists, "value", "left_semi"), "value", BLOCK).join(sets.select("id", "sketch"), "id")
+    tiled = _tiles(posts.join(lists, "value", "left_semi"), "value", SKETCHES).join(sets.select("id", "sketch"), "id")
     families = components(_links(tiled, lambda t: _sketch_links(t, k, similarity, slack)))
 
-    tiled = _tiles(families.select(F.col("node").alias("id"), "component"), "component", BLOCK)
+    tiled = _tiles(families.select(F.col("node").alias("id"), "component"), "component", TEXTS)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where(F.length("text") > 0)
     groups = components(_links(tiled.join(texts, "id"), lambda t: _exact_links(t, n, round(100 * similarity))))
 
