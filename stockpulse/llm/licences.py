@@ -90,7 +90,7 @@ def features(paragraph: Column) -> Column:
     """Different words and word pairs of a paragraph, in lower case. Words are runs of a to z
     and digits, of which the notices consist."""
     ws = _words(paragraph)
-    pairs = lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat_ws(" ", a, b))
+    pairs = lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat_ws(" ", a, b))
     return let(ws, lambda w: F.array_distinct(F.concat(w, F.when(F.size(w) > 1, pairs(w)).otherwise(w))))
 
 
@@ -154,7 +154,7 @@ def find_licences(docs: DataFrame, key: str, model: dict, text: str = "text") ->
     row; neither do null and empty texts. Repeated rows give repeated results.
     """
     classes, weights = model["classes"], model["weights"]
-    numbers = lambda rows: F.split(F.lit(",".join(f"{v:.5g}" for r in rows for v in r)), ",").cast("array<double>")
+    numbers = lambda rows: F.split(F.lit(",".join(f"{v:.5g}" for r in rows for v in r)), ",").cast("array<double>")
     k = len(classes)
     flat = numbers(weights.values())
     place = F.map_from_arrays(F.split(F.lit("\n".join(weights)), "\n"), F.sequence(F.lit(0), F.lit(len(weights) - 1)))

@@ -120,8 +120,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: in
     # at least a few shards, so that small tables are searched in parallel too
     shards = max(-(-n // shard), min(vectors.sparkSession.sparkContext.defaultParallelism, -(-n // 4096)))
     blocks = max(1, -(-asked // block))
-    every = lambda m: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))
-    dealt = lambda m: F.pmod(F.xxhash64("id"), F.lit(m)).cast("int")
+    every = lambda m: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))
+    dealt = lambda m: F.pmod(F.xxhash64("id"), F.lit(m)).cast("int")
     held = vectors.select("*", F.size("vector").alias("size"), dealt(max(1, shards)).alias("shard"), every(blocks).alias("block"))
     sent = queries.select("*", F.size("vector").alias("size"), every(max(1, shards)).alias("shard"), dealt(blocks).alias("block"))
     cell = ["size", "shard", "block"]

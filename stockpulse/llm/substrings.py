@@ -6,9 +6,9 @@ reference shard of the anchor. A suffix automaton of the shard's earlier documen
 each later one and tells, word by word, how long a match ends there; where it reaches
 ``length`` words, they are removed.
 
-Shards stay small: whole copies are settled by a digest of the text, and an anchor in more
-than ``SHARD`` documents, such as a notice that everybody quotes, gets an aggregation of
-its windows instead of an automaton.
+Shards stay small: whole copies are settled by a digest of the text. For an anchor in more
+than ``SHARD`` documents, such as a notice that everybody quotes, a set of the hashes of its
+windows takes the automaton's place, and is itself parted by hash once it may grow large.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from stockpulse.sources.tables import table_path
 LENGTH = 50
 #: Words of the short runs whose smallest hash is a window's anchor.
 GRAM = 8
-#: Documents whose passages one automaton may hold.
-SHARD = 200
+#: Documents whose passages one automaton may hold, and one set of window hashes.
+SHARD, PART = 200, 50_000
 
 
 class SuffixAutomaton:
@@ -151,32 +151,52 @@ def _passages(length: int):
     return run
 
 
-def _by_automaton(length: int):
-    """Removable spans ``[start, end)`` of the passages, which come sorted by anchor and id."""
+class WindowSet:
+    """Stands in for an automaton where only runs of ``length`` symbols matter: remembers
+    those whose hash belongs to one of several parts."""
+
+    def __init__(self, length: int, part: int, parts: int):
+        self.length, self.part, self.parts, self.known = length, part, parts, set()
+
+    def _windows(self, symbols: list[int]) -> np.ndarray:
+        return words.join_hashes(np.array(symbols, np.int64).view(np.uint64), self.length)
+
+    def add(self, symbols: list[int]) -> None:
+        w = self._windows(symbols)
+        self.known.update(w[w % np.uint64(self.parts) == self.part].tolist())
+
+    def matches(self, symbols: list[int]) -> Iterator[int]:
+        yield from (0 for _ in range(self.length - 1))
+        for w in self._windows(symbols).tolist():
+            yield self.length if w in self.known else 0
+
+
+def _repeats(length: int):
+    """Removable spans ``[start, end)`` of the passages, which come sorted by shard and id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor = owner = None
-        known, waiting = SuffixAutomaton(), []
+        shard = owner = known = None
+        waiting: list[list[int]] = []
         for batch in batches:
             found: list[tuple[int, int, int]] = []
-            for a, i, start, raw in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "start", "words"))):
-                if a != anchor:
-                    known, waiting = SuffixAutomaton(), []
+            for anchor, part, parts, i, start, raw in zip(*(batch.column(c).to_pylist() for c in ("anchor", "part", "parts", "id", "start", "words"))):
+                if (anchor, part) != shard:
+                    known = WindowSet(length, part, parts) if parts else SuffixAutomaton()
+                    waiting, owner, first = [], i, i
                 elif i != owner:  # a document doesn't match itself
                     for passage in waiting:
                         known.add(passage)
                     waiting = []
-                anchor, owner = a, i
+                shard, owner = (anchor, part), i
                 passage = np.frombuffer(raw, np.int64).tolist()
                 end = None
-                if len(known.size) > 1:
-                    for at, size in enumerate(known.matches(passage), start + 1):
-                        if size >= length:
-                            if end is not None and at - length <= end:
-                                found[-1] = (i, found[-1][1], at)
-                            else:
-                                found.append((i, at - length, at))
-                            end = at
+                for at, size in enumerate(known.matches(passage) if i != first else (), start + 1):
+                    if size >= length:
+                        if end is not None and at - length <= end:
+                            found[-1] = (i, found[-1][1], at)
+                        else:
+                            found.append((i, at - length, at))
+                        end = at
                 waiting.append(passage)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["id", "start", "end"])
@@ -184,20 +204,6 @@ def _by_automaton(length: int):
     return run
 
 
-def _windows(length: int):
-    """Hash and start of every window of the passages."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, start, raw in zip(*(batch.column(c).to_pylist() for c in ("id", "start", "words"))):
-                w = words.join_hashes(np.frombuffer(raw, np.uint64), length)
-                yield pa.RecordBatch.from_pydict({
-                    "id": pa.array(np.full(len(w), i, np.int64)), "start": pa.array(np.arange(start, start + len(w))), "window": pa.array(w.view(np.int64)),
-                })
-
-    return run
-
-
 def _cut(kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,18 +252,18 @@ def remove_repeats(docs: DataFrame, key: str, text: str = "text", length: int =
     marks = keyed.mapInArrow(_marks(length), "id long, n_words long, digest binary, anchors array<long>").checkpoint(eager=True)
     firsts = marks.groupBy("digest").agg(F.min("id").alias("first"))
     marked = marks.join(firsts, "digest")
-    posts = marked.where("id = first").select("id", F.explode("anchors").alias("anchor")).distinct()
+    posts = marked.where("id = first").select("id", F.explode("anchors").alias("anchor"))
     shared = posts.groupBy("anchor").agg(F.count("id").alias("n")).where("n > 1").checkpoint(eager=True)
     asked = posts.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("shared"))
     passages = keyed.join(asked, "id").mapInArrow(_passages(length), "anchor long, id long, start long, words binary").checkpoint(eager=True)
 
-    sized = passages.join(shared, "anchor")
-    few = sized.where(F.col("n") <= SHARD).select("anchor", "id", "start", "words").repartition("anchor").sortWithinPartitions("anchor", "id")
-    spans = few.mapInArrow(_by_automaton(length), "id long, start long, end long")
-    windows = sized.where(F.col("n") > SHARD).select("id", "start", "words").mapInArrow(_windows(length), "id long, start long, window long")
-    earliest = windows.groupBy("window").agg(F.min("id").alias("first"))
-    often = windows.join(earliest, "window").where("id > first").select("id", "start", (F.col("start") + length).alias("end"))
-    found = spans.unionByName(often).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+    # 0 parts: an automaton
+    parts = F.when(F.col("n") > SHARD, F.ceil(F.col("n") / PART)).otherwise(0).cast("int")
+    sized = passages.join(shared.select("anchor", parts.alias("parts")), "anchor")
+    sized = sized.withColumn("part", F.explode(F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0)))))
+    dealt = sized.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "id")
+    spans = dealt.mapInArrow(_repeats(length), "id long, start long, end long")
+    found = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     copy = (F.col("id") > F.col("first")) & (F.col("n_words") >= length)
     state = marked.groupBy("id").agg(F.max("n_words").alias("__n"), F.max(copy).alias("__copy")).join(found, "id", "left")
 
