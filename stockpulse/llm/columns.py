@@ -24,3 +24,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The words of a text, in order; none for null."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+
+
+def count_words(text: Column) -> Column:
+    """How many words a text has; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -33,11 +33,12 @@ MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED = 1 << 19
 
 
-def load_pieces(model_file: str) -> dict:
-    """What a byte-pair model file holds: pieces with their ids and merge scores, and byte ids."""
+def load_pieces(model_file: str | None = None) -> dict:
+    """What a byte-pair model file holds: pieces with their ids and merge scores, and byte ids.
+    The default is MODEL_FILE in the folder that the environment's TOKENIZER_DIR names."""
     from sentencepiece import SentencePieceProcessor
 
-    model = SentencePieceProcessor(model_file=model_file)
+    model = SentencePieceProcessor(model_file=model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     ids = range(model.get_piece_size())
     special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
     return {
@@ -179,13 +180,12 @@ def encode_texts(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
                 })
 
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in docs.select(*kept).schema])
-    schema = schema.add("pieces", "array<int>").add("n_pieces", "int").add("restored", "boolean")
+    schema = schema.add("pieces", T.ArrayType(T.IntegerType())).add("n_pieces", "integer").add("restored", "boolean")
     return docs.select(*kept, F.col(text).alias("__text")).mapInArrow(run, schema)
 
 
-def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Piece ids of every document, by the model in ``tokenizer_dir`` (the environment's
-    TOKENIZER_DIR, if not given)."""
-    model = load_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE))
+def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document."""
+    model = load_pieces(model_file)
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     return encode_texts(docs.select("doc_id", "text"), model).drop("text")

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import gru, words
@@ -230,12 +230,20 @@ def score_texts(docs: DataFrame, model: dict, text: str = "text", column: str =
     )
 
 
+def held_out() -> Column:
+    """Whether a document belongs to the third whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> dict:
+    """A model of the labelled documents that aren't held out."""
+    return train(*training_sample(docs.where(~held_out()), labels.where(~held_out())))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that learned from two thirds of the
     labels; ``held_out`` marks the third kept for measuring it."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = train(*training_sample(docs.where(~held_out), labels.where(~held_out)))
-    scored = score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    scored = score_texts(docs.select("doc_id", held_out().alias("held_out"), "text"), fit(docs, labels))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
