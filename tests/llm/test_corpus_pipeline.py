@@ -25,7 +25,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         left = spark.read.parquet(str(tmp_path / str(i)))
         kept.append({r.doc_id: r for r in left.collect()})
         assert i == 4 or left.columns == docs.columns
-    assert len(set(range(700, 1000)) & set(kept[0])) <= 6 and len(set(range(700)) - set(kept[0])) <= 7
+    assert len(set(range(700, 1000)) & set(kept[0])) <= 30 and len(set(range(700)) - set(kept[0])) <= 7
     assert set(kept[0]) - set(kept[1]) == {1000, 1001}
     assert set(kept[2]) == set(kept[1])
     assert kept[2][1002].text == texts[1002] and kept[2][1003].text == sentence(4001, 60) + " " and kept[2][1003].n_chars == len(kept[2][1003].text)

@@ -13,7 +13,7 @@ def corpus(n, seed):
     draw = random.Random(seed)
     texts, toxic = [], []
     for i in range(n):
-        ws = sentence(seed * 10_000 + i % 700, draw.randint(5, 200)).split()
+        ws = sentence(seed * 10_000 + i, draw.randint(5, 200)).split()
         bad = draw.random() < 0.3
         if bad:
             at = draw.randrange(len(ws))
