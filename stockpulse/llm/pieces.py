@@ -106,18 +106,19 @@ class Transducer:
 
     def _path(self, word: str) -> bytes:
         """Ids of the shortest path through a word, as packed 32-bit integers."""
-        pieces, allowed, n = self.pieces, self.allowed, len(word)
-        last = [""] * (n + 1)  # the piece that ends the path to each position
+        pieces, allowed, n, longest = self.pieces, self.allowed, len(word), self.longest
+        last = [""] * (n + 1)  # what ends the path to each position
+        left = [""] * (n + 1)  # the same, but nothing for bytes, across which nothing merges
         for end in range(1, n + 1):
-            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+            for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
                 piece = word[start:end]
                 if piece in pieces:
-                    before = last[start]
-                    if not start or before not in pieces or allowed(before, piece):
-                        last[end] = piece
+                    before = left[start]
+                    if not before or allowed(before, piece):
+                        last[end] = left[end] = piece
                         break
             else:
-                last[end] = word[end - 1]  # no piece: bytes, across which nothing merges
+                last[end] = word[end - 1]
         ids, end = [], n
         while end:
             piece = last[end]

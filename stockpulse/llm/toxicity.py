@@ -42,15 +42,18 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int = 3000, chars:
     return [r.text for r in got], np.array([r.toxic for r in got], np.float32)
 
 
-def _features(found: words.Words, vocabulary: np.ndarray) -> np.ndarray:
-    """For each word its place in the vocabulary (behind it: unknown) and the
-    buckets of its first and last three bytes, ``[3, words]``."""
-    hashes = found.hashes()
-    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    known = np.where(vocabulary[at] == hashes, at, len(vocabulary))
+def _marks(found: words.Words) -> np.ndarray:
+    """For each word its hash and the buckets of its first and last three bytes, ``[3, words]``."""
     head = found.hash_spans(found.starts, np.minimum(found.starts + 3, found.ends))
     tail = found.hash_spans(np.maximum(found.ends - 3, found.starts), found.ends)
-    return np.stack([known, (head % AFFIXES).astype(np.int64), (tail % AFFIXES).astype(np.int64)])
+    return np.stack([found.hashes(), head % AFFIXES, tail % AFFIXES])
+
+
+def _features(marks: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Marks with the word's place in the vocabulary (behind it: unknown) for its hash."""
+    at = np.minimum(np.searchsorted(vocabulary, marks[0]), len(vocabulary) - 1)
+    known = np.where(vocabulary[at] == marks[0], at, len(vocabulary))
+    return np.stack([known, *marks[1:].astype(np.int64)])
 
 
 def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,50 +119,57 @@ def _fit(p: dict, ids: np.ndarray, at: np.ndarray, real: np.ndarray, pools: list
         adam.step(grads)
 
 
-def _different(found: words.Words, toxic: np.ndarray, hashes: int = 4, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
+def _different(hashes: np.ndarray, first: np.ndarray, toxic: np.ndarray, turns: int = 4, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """One text of each group of near copies, and the label that most of the group
     has. Texts count as near copies if they share one of a few min-hashes of their
     runs of ``n`` words; else a network learns the words of a much copied text
     instead of what makes texts toxic."""
-    h = found.hashes()
-    first = np.ones(len(toxic), bool)
+    alone = np.ones(len(toxic), bool)
     votes = np.zeros(len(toxic))
-    runs = [words.join_hashes(h[i:j], min(n, j - i)) if j > i else np.zeros(1, np.uint64) for i, j in zip(found.first[:-1], found.first[1:])]
-    for k in range(hashes):
+    runs = [words.join_hashes(hashes[i:j], min(n, j - i)) if j > i else np.zeros(1, np.uint64) for i, j in zip(first, first[1:])]
+    for k in range(turns):
         least = np.array([words.mix(r + np.uint64(k)).min() for r in runs])
         _, at, group, size = np.unique(least, return_index=True, return_inverse=True, return_counts=True)
         once = np.zeros(len(toxic), bool)
         once[at] = True
-        first &= once
-        votes += (np.bincount(group, toxic) / size)[group] / hashes
-    return np.flatnonzero(first), (votes > 0.5).astype(np.float32)
-
-
-def train(texts: list[str], toxic: np.ndarray, units: int = 8, steps: int = 300, batch: int = 256, least_share: float = 0.015,
-          seed: int = 11) -> dict:
+        alone &= once
+        votes += (np.bincount(group, toxic) / size)[group] / turns
+    return np.flatnonzero(alone), (votes > 0.5).astype(np.float32)
+
+
+def train(texts: list[str], toxic: np.ndarray, **options) -> dict:
+    """A model of texts and their 0/1 labels, each group of near copies counted once. Without
+    texts of both classes it knows nothing and scores 0. Options are those of ``_train``."""
+    parts, counts = [np.zeros((3, 0), np.uint64)], [np.zeros(0, np.int64)]
+    for _, _, data, bounds in words.slices(pa.array(texts, pa.string())):
+        found = words.Words(data, bounds, words.NOT_ALPHANUMERIC, lower=True)
+        parts.append(_marks(found))
+        counts.append(found.counts())
+    marks, counts = np.concatenate(parts, axis=1), np.concatenate(counts)
+    kept, voted = _different(marks[0], np.cumsum([0, *counts]), toxic)
+    if len(set(voted[kept].tolist())) == 2:
+        marks = marks[:, np.isin(np.repeat(np.arange(len(texts)), counts), kept)]
+        counts, toxic = counts[kept], voted[kept]
+    return _train(marks, counts, toxic, **options) if len(set(toxic.tolist())) == 2 else {}
+
+
+def _train(marks: np.ndarray, counts: np.ndarray, toxic: np.ndarray, units: int = 8, steps: int = 300, batch: int = 256,
+           least_share: float = 0.015, seed: int = 11) -> dict:
     """Fit the network. The vocabulary is every word in at least three texts and
     ``least_share`` of them; a fifth of the texts is kept out of it to fit the score's scale.
 
     Labels say which text is toxic, not where. A first pass takes every window of a
     toxic text as toxic; a second keeps the windows that the first finds likeliest and
-    sets them against the most suspicious windows of clean texts. Without texts of both classes the
-    model knows nothing and scores 0.
+    sets them against the most suspicious windows of clean texts.
     """
-    if len(set(toxic.tolist())) < 2:
-        return {}
     rng = np.random.default_rng(seed)
-    data, bounds = words.text_bytes(pa.array(texts, pa.string()))
-    found = words.Words(data, bounds, words.NOT_ALPHANUMERIC, lower=True)
-    kept, voted = _different(found, toxic)
-    if len(kept) < len(texts) and len(set(voted[kept].tolist())) == 2:
-        return train([texts[i] for i in kept], voted[kept], units, steps, batch, least_share, seed)
-    owner_of_word = np.repeat(np.arange(len(texts)), found.counts())
-    pairs = np.unique(np.stack([found.hashes(), owner_of_word.astype(np.uint64)]), axis=1)
-    vocabulary, docs = np.unique(pairs[0], return_counts=True)
-    enough = docs >= max(3, least_share * len(texts))
+    owner_of_word = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    _, once = np.unique(words.mix(marks[0] + words.mix(owner_of_word + np.uint64(1))), return_index=True)
+    vocabulary, docs = np.unique(marks[0][once], return_counts=True)
+    enough = docs >= max(3, least_share * len(counts))
     vocabulary = vocabulary[enough] if enough.any() else vocabulary
-    ids = _features(found, vocabulary)
-    at, real, owner = _windows(found.first)
+    ids = _features(marks, vocabulary)
+    at, real, owner = _windows(np.cumsum([0, *counts]))
     p = gru.initial(rng, 14, units) | {
         "E0": np.zeros((len(vocabulary) + 1, 8), np.float32),
         "E1": (rng.normal(size=(AFFIXES, 3)) * 0.05).astype(np.float32),
@@ -168,18 +178,21 @@ def train(texts: list[str], toxic: np.ndarray, units: int = 8, steps: int = 300,
         "w": (rng.normal(size=2 * units) * 0.5).astype(np.float32),
         "b": np.zeros(1, np.float32),
     }
-    apart = np.arange(len(texts)) % 5 == 4
+    apart = np.arange(len(counts)) % 5 == 4
     label = np.where(apart[owner], -1, toxic[owner])
-    _fit(p, ids, at, real, [np.flatnonzero(label == k) for k in (0, 1)], steps, batch, 0.01, rng)
+    pools = [np.flatnonzero(label == k) for k in (0, 1)]
+    if not len(pools[0]) or not len(pools[1]):
+        return {}
+    _fit(p, ids, at, real, pools, steps, batch, 0.01, rng)
     logits = _logits(p, ids, at, real)
-    clean, bad = np.flatnonzero(label == 0), np.flatnonzero(label == 1)
+    clean, bad = pools
     suspicious = clean[np.argsort(-logits[clean], kind="stable")[: max(batch, len(clean) // 20)]]
     likely = bad[logits[bad] > np.quantile(logits[clean], 0.99)]
     if len(likely):
         both = np.concatenate([rng.choice(clean, len(suspicious)), suspicious])
         _fit(p, ids, at, real, [both, likely], steps, batch, 0.005, rng)
         logits = _logits(p, ids, at, real)
-    top = np.full(len(texts), -30, np.float32)
+    top = np.full(len(counts), -30, np.float32)
     np.maximum.at(top, owner, logits)
     return p | {"vocabulary": vocabulary, "scale": _scale(top[apart], toxic[apart])}
 
@@ -201,7 +214,7 @@ def scores(data: np.ndarray, bounds: np.ndarray, p: dict) -> np.ndarray:
     if not p or not len(found.starts):
         return out
     at, real, owner = _windows(found.first)
-    logits = _logits(p, _features(found, p["vocabulary"]), at, real)
+    logits = _logits(p, _features(_marks(found), p["vocabulary"]), at, real)
     top = np.full(len(out), -np.inf)
     np.maximum.at(top, owner, logits)
     some = np.isfinite(top)
