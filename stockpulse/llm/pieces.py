@@ -29,7 +29,7 @@ from stockpulse.sources.tables import table_path
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Paths of words and checks of neighbouring pieces that a Python process remembers.
+#: Paths of words and checks of neighbouring pieces that a task remembers.
 REMEMBERED = 1 << 19
 
 
@@ -179,6 +179,7 @@ def encode_texts(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
                     "n_pieces": pa.array(np.diff(offsets), pa.int32()),
                     "restored": pa.array([net.decode(i) == (t or "") for i, t in zip(ids, texts)]),
                 })
+        net.path.cache_clear()  # the process may go on with other work, which needs the memory
 
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in docs.select(*kept).schema])
     schema = schema.add("pieces", T.ArrayType(T.IntegerType())).add("n_pieces", "integer").add("restored", "boolean")
