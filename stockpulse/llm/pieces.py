@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,9 @@ class Transducer:
 
     def __init__(self, model: dict):
         self.pieces, self.scores, self.bytes = model["pieces"], model["scores"], model["bytes"]
-        self.longest = max(map(len, self.pieces), default=1)
+        self.reach: dict[str, int] = {}  # length of the longest piece by its first two characters
+        for piece in self.pieces:
+            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
         self.texts = [b""] * model["size"]
         for piece, i in self.pieces.items():
             self.texts[i] = piece.replace(BLANK, " ").encode()
@@ -105,26 +108,37 @@ class Transducer:
         return not tied or self._merge(left + right) == [left, right]
 
     def _path(self, word: str) -> bytes:
-        """Ids of the shortest path through a word, as packed 32-bit integers."""
-        pieces, allowed, n, longest = self.pieces, self.allowed, len(word), self.longest
-        last = [""] * (n + 1)  # what ends the path to each position
-        left = [""] * (n + 1)  # the same, but nothing for bytes, across which nothing merges
-        for end in range(1, n + 1):
-            for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
-                piece = word[start:end]
-                if piece in pieces:
-                    before = left[start]
-                    if not before or allowed(before, piece):
-                        last[end] = left[end] = piece
-                        break
+        """Ids of the shortest path through a word, as packed 32-bit integers.
+
+        Only steps that weigh nothing are followed, the longest piece first. A place from
+        which the end can't be reached is left for good: the part of a path up to any place
+        is the only one of finite weight that leads there.
+        """
+        pieces, allowed, reach, n = self.pieces, self.allowed, self.reach, len(word)
+        path, dead, at, before = [], set(), 0, ""
+        while at < n:
+            for end in range(min(n, at + reach.get(word[at : at + 2], 1)), at, -1):
+                piece = word[at:end]
+                if piece in pieces and end not in dead and (not before or allowed(before, piece)):
+                    before = piece
+                    break
             else:
-                last[end] = word[end - 1]
-        ids, end = [], n
-        while end:
-            piece = last[end]
-            ids += [pieces[piece]] if piece in pieces else [self.bytes[b] for b in reversed(piece.encode())]
-            end -= len(piece)
-        return np.array(ids[::-1], np.int32).tobytes()
+                end = at + 1
+                if word[at] in pieces:
+                    dead.add(at)
+                    at -= len(path.pop())
+                    before = path[-1] if path and path[-1] in pieces else ""
+                    continue
+                piece, before = word[at], ""  # bytes, across which nothing merges
+            path.append(piece)
+            at = end
+        ids: list[int] = []
+        for piece in path:
+            if piece in pieces:
+                ids.append(pieces[piece])
+            else:
+                ids += [self.bytes[b] for b in piece.encode()]
+        return pack(f"{len(ids)}i", *ids)
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
