@@ -152,22 +152,6 @@ class Transducer:
         return raw.removeprefix(b" ").decode("utf-8", "replace")
 
 
-class _Shared:
-    """A broadcast model, compiled once per Python process and kept for later tasks."""
-
-    def __init__(self, spark: SparkSession, model: dict):
-        self.model = spark.sparkContext.broadcast(model)
-
-    def transducer(self) -> Transducer:
-        known = _KNOWN.get("model")
-        if known is None or known[0] != self.model.value["pieces"]:
-            _KNOWN["model"] = known = (self.model.value["pieces"], Transducer(self.model.value))
-        return known[1]
-
-
-_KNOWN: dict = {}
-
-
 def encode_texts(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
     """``docs`` with ``pieces``, the ids of each whole text, ``n_pieces``, and ``restored``: whether
     decoding the ids gives the text back.
@@ -177,10 +161,10 @@ def encode_texts(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
     """
     results = ("pieces", "n_pieces", "restored")
     kept = [c for c in docs.columns if c not in results]
-    shared = _Shared(docs.sparkSession, model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = shared.transducer()
+        net = Transducer(shared.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
@@ -193,7 +177,8 @@ def encode_texts(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
                     "n_pieces": pa.array(np.diff(offsets), pa.int32()),
                     "restored": pa.array([net.decode(i) == (t or "") for i, t in zip(ids, texts)]),
                 })
-        net.path.cache_clear()  # the process may go on with other work, which needs the memory
+        for known in (net.edge, net.allowed, net.path):
+            known.cache_clear()  # the process may go on with other work, which needs the memory
 
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in docs.select(*kept).schema])
     schema = schema.add("pieces", T.ArrayType(T.IntegerType())).add("n_pieces", "integer").add("restored", "boolean")
