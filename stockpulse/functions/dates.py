@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Export form: month/day/year hour:minute, 1-2 digit month, day and hour.
-EXPORT_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+EXPORT_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 # Event form written on the topic: yyyy/MM/dd HH:mm, zero padded.
-EVENT_PATTERN = r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2})$"
+EVENT_PATTERN = r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2})\z"
 # Request dates: yyyy-MM-dd or yyyy/MM/dd.
-REQUEST_PATTERNS = (r"^(\d{4})-(\d{2})-(\d{2})$", r"^(\d{4})/(\d{2})/(\d{2})$")
+REQUEST_PATTERNS = (r"^(\d{4})-(\d{2})-(\d{2})\z", r"^(\d{4})/(\d{2})/(\d{2})\z")
 
 EVENT_FORMAT = "yyyy/MM/dd HH:mm"
 DAY_FORMAT = "yyyy/MM/dd"
@@ -67,4 +67,4 @@ def _timestamp_ymd(c: Column, pattern: str) -> Column:
 
 def day_key_date(ds: Column) -> Column:
     """The ``yyyy/MM/dd`` day key of the aggregate table as a date."""
-    return F.to_date(_timestamp_ymd(ds, r"^(\d{4})/(\d{2})/(\d{2})$"))
+    return F.to_date(_timestamp_ymd(ds, r"^(\d{4})/(\d{2})/(\d{2})\z"))

@@ -19,10 +19,14 @@ _PARSE_SCHEMA = T.StructType(
 def is_json_object(value: Column) -> Column:
     """True when ``value`` is one complete JSON object, false otherwise.
 
-    ``json_object_keys`` is null for text that does not start a valid JSON
-    object; the closing-brace test rejects text trailing after the object.
+    Parsers stop at the end of the first value, so the text is parsed as the
+    first item of an array and its length must be found as the second. Single
+    quotes, repeated keys and anything before or after the object are rejected.
     """
-    return F.json_object_keys(value).isNotNull() & value.rlike(r"\}\s*$")
+    size = F.length(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), size, F.lit("]")))
+    whole = F.try_variant_get(pair, "$[1]", "int") == size
+    return F.json_object_keys(value).isNotNull() & F.coalesce(whole, F.lit(False))
 
 
 def decode_event(value: Column, fail_fast: bool = False) -> Column:

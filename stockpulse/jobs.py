@@ -9,7 +9,9 @@ replay) write under a fresh folder below the session's checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockpulse.functions import dates
 from stockpulse.plans import aggregates, dashboard, dimensions, forecast, inventory, lines, quality, topic
 from stockpulse.session import checkpoint_root, job_folder
 from stockpulse.sources.tables import read_table, table_path
@@ -68,9 +70,11 @@ def load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.load_guard(_t(spark, data_dir, "load_marks"), spark)
 
 
-def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dimensions(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The dimension bootstrap; give a ``target_dir`` for tables that last, where a
+    second run finds the flags of the first and writes nothing."""
     return dimensions.load_dimensions(
-        spark, _t(spark, data_dir, "order_lines"), _t(spark, data_dir, "load_marks"), job_folder(spark, "dimensions")
+        spark, _t(spark, data_dir, "order_lines"), _t(spark, data_dir, "load_marks"), target_dir or job_folder(spark, "dimensions")
     )
 
 
@@ -116,10 +120,14 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replay_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic.replay_orders(
-        _t(spark, data_dir, "order_lines"), _t(spark, data_dir, "retailer_sites"), _t(spark, data_dir, "replay_state")
-    )
+def replay_orders(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Send the orders that are still to be sent and return them as they were written.
+    With a ``target_dir`` that lasts, a second run goes on after the first one's position."""
+    out = target_dir or job_folder(spark, "replay")
+    state = topic.replay_position(spark, _t(spark, data_dir, "replay_state"), out)
+    sent = state.first().num_sent
+    topic.publish_replay(spark, _t(spark, data_dir, "order_lines"), _t(spark, data_dir, "retailer_sites"), state, out)
+    return topic.read_replay(spark, out, sent)
 
 
 # --- order topic ------------------------------------------------------------
@@ -151,7 +159,7 @@ def new_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def countable_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = topic.decode_orders(_t(spark, data_dir, "order_messages"))
+    ev = topic.decode_orders(_t(spark, data_dir, "order_messages"), aggregates.COUNTED)
     return aggregates.countable_events(ev, _t(spark, data_dir, "product_catalog"), _t(spark, data_dir, "retailer_sites"))
 
 
@@ -282,8 +290,18 @@ def order_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_view(spark: SparkSession, data_dir: str, countable: DataFrame | None = None) -> DataFrame:
+    """The order view without stock, over all counted events or those given."""
+    events = countable_events(spark, data_dir) if countable is None else countable
+    return dashboard.sales_view(
+        aggregates.daily_aggregates(events), _t(spark, data_dir, "retailer_sites"), _t(spark, data_dir, "product_catalog")
+    )
+
+
 def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.recent_window(_materialized(order_view(spark, data_dir)))
+    """The latest 31 days of the sales view; older events are left out before they are aggregated."""
+    recent = dashboard.recent_days(countable_events(spark, data_dir), dates.day_key_date(F.col("ds")))
+    return sales_view(spark, data_dir, recent).select(*dashboard.RECENT_COLUMNS)
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,15 +333,15 @@ def preset_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.date_range(_t(spark, data_dir, "view_requests"), order_view(spark, data_dir))
+    return dashboard.date_range(_t(spark, data_dir, "view_requests"), sales_view(spark, data_dir))
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.date_bounds(order_view(spark, data_dir))
+    return dashboard.date_bounds(sales_view(spark, data_dir))
 
 
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.dashboard_view(_t(spark, data_dir, "view_requests"), order_view(spark, data_dir))
+    return dashboard.dashboard_view(_t(spark, data_dir, "view_requests"), sales_view(spark, data_dir))
 
 
 # --- forecast -----------------------------------------------------------------
@@ -367,9 +385,8 @@ def forecast_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    demand = _materialized(demand_series(spark, data_dir))
-    eligible = forecast.eligible_series(demand)
-    return forecast.forecast_demand(demand, eligible, _t(spark, data_dir, "forecast_requests"))
+    """The forecasts of every request; why a request has none is written beside them."""
+    return run_forecast_service(spark, data_dir, job_folder(spark, "forecast"))
 
 
 def forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,9 +40,14 @@ def classify_events(events: DataFrame, product_catalog: DataFrame, retailer_site
     return ev.withColumn("reject", reject).drop("_known_product", "_known_retailer")
 
 
+#: Event fields that the daily aggregates need.
+COUNTED = ("order_date", "product_id", "retailer_id", "status", "real_shipping_days", "scheduled_shipping_days", "late_risk", "item_quantity")
+
+
 def countable_events(events: DataFrame, product_catalog: DataFrame, retailer_sites: DataFrame) -> DataFrame:
     """Events that count in the daily aggregates, with the day key ``ds``."""
-    ok = classify_events(events, product_catalog, retailer_sites).where(F.col("reject").isNull())
+    named = events.dropna(subset=["product_id", "retailer_id", "status", "order_date"])
+    ok = named.join(product_catalog, "product_id", "left_semi").join(retailer_sites, "retailer_id", "left_semi")
     return ok.select(
         F.substring("order_date", 1, 10).alias("ds"),
         "product_id",

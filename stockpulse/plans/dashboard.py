@@ -3,7 +3,7 @@ the delivery performance per region over the counted order events."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions import dates
@@ -22,22 +22,15 @@ EARLIEST_DAY = "2015-01-01"
 LATEST_DAY = "2025-01-30"
 
 
-def order_view(
-    daily: DataFrame, retailer_sites: DataFrame, product_catalog: DataFrame, inventory: DataFrame
-) -> DataFrame:
-    """Daily aggregate rows with retailer, product and current stock attached.
+def sales_view(daily: DataFrame, retailer_sites: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """Daily aggregate rows with retailer and product attached.
 
     Left joins keep every aggregate row; each right side is unique on its
     join key (the key of its table), so no row repeats.
     """
     retailers = retailer_sites.select("retailer_id", "retailer_name")
     products = product_catalog.select("product_id", "product_name", "category", "product_price")
-    stock = inventory
-    view = (
-        daily.join(retailers, "retailer_id", "left")
-        .join(products, "product_id", "left")
-        .join(stock, ["product_id", "retailer_id"], "left")
-    )
+    view = daily.join(retailers, "retailer_id", "left").join(products, "product_id", "left")
     return view.select(
         dates.day_key_date(F.col("ds")).alias("order_date"),
         "product_id",
@@ -52,11 +45,18 @@ def order_view(
         "category",
         "product_price",
         (F.col("total_item_quantity") * F.col("product_price")).cast("double").alias("gross_sales"),
-        "quantity_on_hand",
-        "reorder_level",
     )
 
 
+def order_view(
+    daily: DataFrame, retailer_sites: DataFrame, product_catalog: DataFrame, inventory: DataFrame
+) -> DataFrame:
+    """The sales view with the current stock of each product and retailer."""
+    view = sales_view(daily, retailer_sites, product_catalog)
+    joined = view.join(inventory, ["product_id", "retailer_id"], "left")
+    return joined.select(*view.columns, "quantity_on_hand", "reorder_level")
+
+
 RECENT_COLUMNS = [
     "order_date",
     "product_id",
@@ -71,14 +71,18 @@ RECENT_COLUMNS = [
 ]
 
 
-def recent_window(view: DataFrame) -> DataFrame:
+def recent_days(rows: DataFrame, day: Column) -> DataFrame:
     """Rows of the 31 calendar days ending on the latest day present.
 
-    The latest day is a scalar subquery, computed once; the filter on it
-    prunes the view before any further work.
+    The latest day is a scalar subquery over that one column.
     """
-    latest = view.select(F.max("order_date")).scalar()
-    return view.where(F.col("order_date").between(F.date_sub(latest, 30), latest)).select(*RECENT_COLUMNS)
+    latest = rows.select(F.max(day)).scalar()
+    return rows.where(day.between(F.date_sub(latest, 30), latest))
+
+
+def recent_window(view: DataFrame) -> DataFrame:
+    """What the dashboard's first page shows of the sales view's latest 31 days."""
+    return recent_days(view, F.col("order_date")).select(*RECENT_COLUMNS)
 
 
 def kpis(rows: DataFrame) -> DataFrame:
@@ -162,11 +166,18 @@ def date_range(view_requests: DataFrame, view: DataFrame) -> DataFrame:
 def dashboard_view(view_requests: DataFrame, view: DataFrame) -> DataFrame:
     """Per request, its date range and the three KPIs over the rows in it."""
     ranges = preset_range(view_requests)
-    per_request = rows_in_ranges(ranges, view).groupBy("request_id").agg(
-        F.avg("real_shipping_days").alias("avg_shipping_days"),
+    # one row per day before the requests are joined, however many cover the day
+    daily = view.groupBy("order_date").agg(
+        F.sum("real_shipping_days").alias("_days"),
+        F.count("real_shipping_days").alias("_known"),
         F.sum("gross_sales").alias("_sales"),
         F.count(F.lit(1)).alias("_rows"),
     )
+    per_request = rows_in_ranges(ranges, daily).groupBy("request_id").agg(
+        F.try_divide(F.sum("_days"), F.sum("_known")).alias("avg_shipping_days"),
+        F.sum("_sales").alias("_sales"),
+        F.sum("_rows").alias("_rows"),
+    )
     joined = ranges.join(per_request, "request_id", "left")
     return joined.select(
         "request_id",

@@ -265,7 +265,7 @@ def load_dimensions(
 
     def build(name: str) -> DataFrame:
         if name in ("products", "locations", "retailers"):
-            present = table(name)
+            present = table(name) if flags[name] else None  # without its flag it may be incomplete
             if present is not None:
                 return present
             make = {"products": dim_products, "locations": dim_locations, "retailers": dim_retailers}[name]

@@ -4,7 +4,9 @@ and the replay that produces the topic from the raw export."""
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,13 +69,13 @@ def drain_topic(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_orders(messages: DataFrame) -> DataFrame:
-    """Typed order events of the records whose value is one JSON object."""
-    return (
-        decoded(once_per_record(messages))
-        .where(F.col("is_valid"))
-        .select(*POSITION, "arrival_ts", *schemas.EVENT_FIELDS)
-    )
+def decode_orders(messages: DataFrame, fields: Sequence[str] = tuple(schemas.EVENT_FIELDS)) -> DataFrame:
+    """Typed order events of the records whose value is one JSON object.
+
+    Redelivered copies are dropped after decoding, so that only the ``fields``
+    asked for are shuffled and not the JSON text.
+    """
+    return decoded(messages).where(F.col("is_valid")).select(*POSITION, "arrival_ts", *fields).distinct()
 
 
 def order_rejects(messages: DataFrame) -> DataFrame:
@@ -162,9 +164,9 @@ def publish_replay(
     Records go to Kafka (key = day number, value = event JSON with nulls
     written) or, without a topic, to ``out_dir/records/from=N`` where N is
     the first sequence number of this run. The position is written to
-    ``out_dir/replay_state`` only after the records are written, and a rerun
-    after a failure rewrites the same ``from=N`` folder, so no event is lost
-    or sent twice. Lines that cannot be sent (unreadable dates, no retailer
+    ``out_dir/replay_state`` only after the records are written, so no event is
+    lost. A rerun after a failure rewrites the same ``from=N`` folder; on Kafka it
+    sends again what the failed run had sent before its position was stored. Lines that cannot be sent (unreadable dates, no retailer
     for the address) are written to ``out_dir/quarantine``. Returns the new
     position (the largest sequence number sent). Read the position back with
     ``max(num_sent)`` over ``out_dir/replay_state``.
@@ -187,6 +189,25 @@ def publish_replay(
     return int(last)
 
 
+def replay_position(spark: SparkSession, replay_state: DataFrame, out_dir: str) -> DataFrame:
+    """One row with the position reached: the largest of ``replay_state`` and of what
+    earlier runs stored in ``out_dir``, 0 if there is none."""
+    try:
+        stored = spark.read.schema(schemas.REPLAY_STATE).parquet(os.path.join(out_dir, "replay_state"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = replay_state.limit(0)
+    return replay_state.unionByName(stored).agg(F.coalesce(F.max("num_sent"), F.lit(0).cast("long")).alias("num_sent"))
+
+
+def read_replay(spark: SparkSession, out_dir: str, after: int) -> DataFrame:
+    """The records that the run starting after position ``after`` wrote, decoded."""
+    sent = spark.read.parquet(os.path.join(out_dir, "records", f"from={after + 1}"))
+    read = sent.select("seq", F.col("key").alias("msg_key"), events.decode_event(F.col("value")).alias("_e"))
+    return read.select("seq", "msg_key", *[events.event_field(F.col("_e"), f).alias(f) for f in schemas.EVENT_FIELDS])
+
+
 def lines_quarantine(order_lines: DataFrame, retailer_sites: DataFrame) -> DataFrame:
     """Lines that cannot become events: unreadable dates or unknown address."""
     parsed = with_retailer(

@@ -15,12 +15,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs are written for (AQE on, UTC, no UI)."""
-    return (
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with the settings the jobs are written for (AQE on, UTC, no UI). The number
+    of shuffle partitions is the cluster's own unless one is given."""
+    builder = (
         SparkSession.builder.master(master)
         .appName("stockpulse")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -28,8 +28,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
-        .getOrCreate()
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

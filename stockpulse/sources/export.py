@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockpulse import schemas
 from stockpulse.operators.keys import number_rows
@@ -48,6 +47,10 @@ EXPORT_HEADER = {
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the export CSV into the order_lines layout.
 
+    Columns are found by their header names, whatever their order and whatever
+    else the file holds, and cast to the declared types; text that does not fit
+    gives null.
+
     The file has no position column. ``pos`` (1, 2, ...) follows the line
     order of the files: lines are ordered by file path, then the start of
     the split they were read from, then their order within the split, and
@@ -55,12 +58,8 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     packs splits into tasks by size, so task order alone is not file order).
     """
     fields = [f for f in schemas.ORDER_LINES.fields if f.name != "pos"]
-    csv_schema = T.StructType(
-        [T.StructField(EXPORT_HEADER[f.name], f.dataType) for f in fields]
-    )
     raw = (
-        spark.read.schema(csv_schema)
-        .option("header", True)
+        spark.read.option("header", True)
         .option("encoding", "ISO-8859-1")
         .option("mode", "PERMISSIVE")
         .csv(path)
@@ -69,7 +68,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
-        *[F.col(f"`{EXPORT_HEADER[f.name]}`").alias(f.name) for f in fields],
+        *[F.col(f"`{EXPORT_HEADER[f.name]}`").try_cast(f.dataType).alias(f.name) for f in fields],
     )
     numbered = number_rows(located, ["_file", "_block", "_row"], "pos")
     return numbered.select("pos", *[f.name for f in fields])
