@@ -1,7 +1,7 @@
 """Keep one row per key, chosen by an ordering column.
 
-``min_by``/``max_by`` aggregates keep the choice inside a hash aggregation
-with a map-side partial step, so a key holding a large share of the rows is
+``min_by``/``max_by`` aggregates choose within an aggregation that has a
+map-side partial step, so a key holding a large share of the rows is
 reduced on every mapper before the shuffle instead of landing whole in one
 task (as a ``row_number`` window would).
 """

@@ -86,7 +86,7 @@ def test_late_penalty_bounds(spark, sf001):
     ).count()
     assert bad == 0
     ratio = out.where("late_risk > 0").agg(F.avg(F.col("late_penalty") / F.col("late_risk"))).first()[0]
-    assert abs(ratio - 3) < 0.25
+    assert abs(ratio - 3) < 0.1
 
 
 def test_forecast_demand_rows(spark, sf001):
