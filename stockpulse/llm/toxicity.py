@@ -10,6 +10,7 @@ case doesn't count for A to Z.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ THRESHOLD = 0.7
 AFFIXES = 4096
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, rows: int = 3000, chars: int = 20_000) -> tuple[list[str], np.ndarray]:
-    """Texts and 0/1 labels of at most ``rows`` labelled documents, half of each
+def training_sample(docs: DataFrame, labels: DataFrame, rows: int = 3000, chars: int = 20_000) -> DataFrame:
+    """``text`` and ``toxic`` (0 or 1) of at most ``rows`` labelled documents, half of each
     class where there are enough, chosen by a hash of the doc_id among the texts
     of at most ``chars`` characters."""
     fitting = docs.where(F.length("text").between(1, chars))
@@ -38,8 +39,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int = 3000, chars:
     ]
     # only the chosen ids, at most ``rows``, go to the texts
     texts = fitting.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    got = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("toxic", "doc_id").collect()
-    return [r.text for r in got], np.array([r.toxic for r in got], np.float32)
+    return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
 
 def _marks(found: words.Words) -> np.ndarray:
@@ -249,8 +249,17 @@ def held_out() -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> dict:
-    """A model of the labelled documents that aren't held out."""
-    return train(*training_sample(docs.where(~held_out()), labels.where(~held_out())))
+    """A model of the labelled documents that aren't held out. One task learns from the
+    bounded sample, and only the model comes to the driver."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = [(t, y) for b in batches for t, y in zip(b.column("text").to_pylist(), b.column("toxic").to_pylist())]
+        model = train([t for t, _ in sample], np.array([y for _, y in sample], np.float32))
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    sample = training_sample(docs.where(~held_out()), labels.where(~held_out()))
+    found = sample.repartition(1).sortWithinPartitions("toxic", "doc_id").mapInArrow(learn, "model binary").collect()
+    return pickle.loads(found[0].model) if found else {}
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,5 +48,5 @@ def test_odd_rows(spark):
 def test_sample_is_bounded_and_balanced(spark):
     texts, toxic = corpus(300, 4)
     labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)] * 2, "doc_id long, toxic int")
-    got, marks = training_sample(documents(spark, texts), labels, rows=60)
-    assert len(got) == 60 and marks.sum() == 30
+    got = training_sample(documents(spark, texts), labels, rows=60).collect()
+    assert len(got) == 60 and sum(r.toxic for r in got) == 30
