@@ -55,9 +55,11 @@ class Transducer:
 
     def __init__(self, model: dict):
         self.pieces, self.scores, self.bytes = model["pieces"], model["scores"], model["bytes"]
-        self.reach: dict[str, int] = {}  # length of the longest piece by its first two characters
+        self.longer: dict[str, set[int]] = {}  # lengths of the pieces of three characters and more by their first three
         for piece in self.pieces:
-            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
+            if len(piece) > 2:
+                self.longer.setdefault(piece[:3], set()).add(len(piece))
+        self.lengths: dict[str, list[int]] = {}
         self.texts = [b""] * model["size"]
         for piece, i in self.pieces.items():
             self.texts[i] = piece.replace(BLANK, " ").encode()
@@ -107,6 +109,13 @@ class Transducer:
                     return False
         return not tied or self._merge(left + right) == [left, right]
 
+    def _lengths(self, head: str) -> list[int]:
+        """Lengths of the pieces that may stand where a text goes on with ``head``, its next
+        three characters or the last ones; the longest first."""
+        short = {n for n in (1, 2) if n <= len(head) and head[:n] in self.pieces}
+        self.lengths[head] = found = sorted(self.longer.get(head, set()) | short, reverse=True)
+        return found
+
     def _path(self, word: str) -> bytes:
         """Ids of the shortest path through a word, as packed 32-bit integers.
 
@@ -114,12 +123,14 @@ class Transducer:
         which the end can't be reached is left for good: the part of a path up to any place
         is the only one of finite weight that leads there.
         """
-        pieces, allowed, reach, n = self.pieces, self.allowed, self.reach, len(word)
+        pieces, allowed, lengths, n = self.pieces, self.allowed, self.lengths, len(word)
         path, dead, at, before = [], set(), 0, ""
         while at < n:
-            for end in range(min(n, at + reach.get(word[at : at + 2], 1)), at, -1):
+            head = word[at : at + 3]
+            for size in lengths[head] if head in lengths else self._lengths(head):
+                end = at + size
                 piece = word[at:end]
-                if piece in pieces and end not in dead and (not before or allowed(before, piece)):
+                if end <= n and piece in pieces and end not in dead and (not before or allowed(before, piece)):
                     before = piece
                     break
             else:
