@@ -1,8 +1,9 @@
 """Toxicity scores from a bidirectional recurrent network with attention.
 
 A text is read as overlapping windows of words. Each word enters as a learned
-vector of the whole word beside vectors of its first and last three characters, so
-that rare and unseen words still say something. In a window, attention weighs the
+vector of the whole word, vectors of its first and last three bytes, and the odds
+of the run of characters in it that tells most of toxic texts, so that rare and unseen
+words still say something, also in languages of few examples. In a window, attention weighs the
 states of all positions into one; the text scores as its most toxic window, since
 a single insult in a long text is enough. Words are runs of letters and digits;
 case doesn't count for A to Z.
@@ -25,6 +26,10 @@ WINDOW, STRIDE = 32, 16
 #: A document counts as toxic from this score on.
 THRESHOLD = 0.7
 AFFIXES = 4096
+#: Lengths of the runs of characters that are looked at in a word.
+PIECE = range(3, 7)
+#: Parts of the sample; the texts of one take their words' odds from the others.
+FOLDS = 5
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, rows: int = 3000, chars: int = 20_000) -> DataFrame:
@@ -49,6 +54,21 @@ def _marks(found: words.Words) -> np.ndarray:
     return np.stack([found.hashes(), head % AFFIXES, tail % AFFIXES])
 
 
+def _pieces(found: words.Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words ``at`` and of all their runs of PIECE characters, told apart by whether
+    they begin the word; and for each the position in ``at`` of its word."""
+    letters = np.append(np.flatnonzero(found.data & 0xC0 != 0x80), len(found.data))
+    a, b = np.searchsorted(letters, found.starts[at]), np.searchsorted(letters, found.ends[at])
+    out, owner = [found.hash_spans(found.starts[at], found.ends[at])], [np.arange(len(at))]
+    for n in PIECE:
+        m = np.maximum(b - a - n + 1, 0)
+        owner.append(np.repeat(np.arange(len(at)), m))
+        nth = np.arange(len(owner[-1])) - np.repeat(np.cumsum(m) - m, m)
+        begin = a[owner[-1]] + nth
+        out.append(words.mix(found.hash_spans(letters[begin], letters[begin + n]) + np.where(nth == 0, 1, 2).astype(np.uint64)))
+    return np.concatenate(out), np.concatenate(owner)
+
+
 def _features(marks: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     """Marks with the word's place in the vocabulary (behind it: unknown) for its hash."""
     at = np.minimum(np.searchsorted(vocabulary, marks[0]), len(vocabulary) - 1)
@@ -68,7 +88,7 @@ def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _embed(p: dict, ids: np.ndarray) -> np.ndarray:
-    x = np.concatenate([p["E0"][ids[0]], p["E1"][ids[1]], p["E2"][ids[2]]], axis=-1)
+    x = np.concatenate([p["E0"][ids[0]], p["E1"][ids[1]], p["E2"][ids[2]], p["hints"][ids[3], None]], axis=-1)
     return np.ascontiguousarray(x.transpose(0, 2, 1))
 
 
@@ -92,7 +112,7 @@ def _logits(p: dict, ids: np.ndarray, at: np.ndarray, real: np.ndarray, batch: i
 def _fit(p: dict, ids: np.ndarray, at: np.ndarray, real: np.ndarray, pools: list[np.ndarray], steps: int, batch: int,
          rate: float, rng: np.random.Generator) -> None:
     """Train on windows drawn evenly from ``pools[0]`` (clean) and ``pools[1]`` (toxic)."""
-    adam = gru.Adam(p, rate, {"E0": 0.3, "E1": 0.3, "E2": 0.3})
+    adam = gru.Adam(p, rate, {"E0": 30, "E1": 3, "E2": 3})  # else it learns rare words by heart
     y = (np.arange(batch) % 2).astype(np.float32)
     for step in range(steps):
         adam.rate = rate * (1 - 0.9 * step / steps)
@@ -141,36 +161,82 @@ def train(texts: list[str], toxic: np.ndarray, **options) -> dict:
     """A model of texts and their 0/1 labels, each group of near copies counted once. Without
     texts of both classes it knows nothing and scores 0. Options are those of ``_train``."""
     parts, counts = [np.zeros((3, 0), np.uint64)], [np.zeros(0, np.int64)]
+    known, pieces, spelt = np.zeros(0, np.uint64), [], []
     for _, _, data, bounds in words.slices(pa.array(texts, pa.string())):
         found = words.Words(data, bounds, words.NOT_ALPHANUMERIC, lower=True)
         parts.append(_marks(found))
         counts.append(found.counts())
+        different, at = np.unique(parts[-1][0], return_index=True)
+        new = ~np.isin(different, known)
+        piece, word = _pieces(found, at[new])
+        pieces.append(piece)
+        spelt.append(different[new][word])
+        known = np.union1d(known, different)
+    spelling = np.concatenate([known[:0], *pieces]), np.concatenate([known[:0], *spelt])
     marks, counts = np.concatenate(parts, axis=1), np.concatenate(counts)
     kept, voted = _different(marks[0], np.cumsum([0, *counts]), toxic)
     if len(set(voted[kept].tolist())) == 2:
         marks = marks[:, np.isin(np.repeat(np.arange(len(texts)), counts), kept)]
         counts, toxic = counts[kept], voted[kept]
-    return _train(marks, counts, toxic, **options) if len(set(toxic.tolist())) == 2 else {}
-
-
-def _train(marks: np.ndarray, counts: np.ndarray, toxic: np.ndarray, units: int = 8, steps: int = 300, batch: int = 256,
-           least_share: float = 0.015, seed: int = 11) -> dict:
-    """Fit the network. The vocabulary is every word in at least three texts and
-    ``least_share`` of them; a fifth of the texts is kept out of it to fit the score's scale.
-
-    Labels say which text is toxic, not where. A first pass takes every window of a
-    toxic text as toxic; a second keeps the windows that the first finds likeliest and
+    return _train(marks, counts, toxic, spelling, **options) if len(set(toxic.tolist())) == 2 else {}
+
+
+def _odds(seen: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How much likelier a text is toxic for having a piece, as a difference of log odds, from the
+    numbers of clean and toxic texts with it. Few texts say little: two average ones are added.
+    Pieces of fewer than three texts, and those that hardly tell, count 0."""
+    share = texts[1] / texts.sum()
+    odds = np.log((seen[1] + 2 * share) / (seen[0] + 2 * (1 - share))) - np.log(share / (1 - share))
+    return np.where((seen.sum(0) >= 3) & (odds > 1), odds, 0).astype(np.float32)
+
+
+def _hints(marks: np.ndarray, counts: np.ndarray, toxic: np.ndarray,
+           spelling: tuple[np.ndarray, np.ndarray]) -> tuple[dict, np.ndarray, np.ndarray]:
+    """The telling pieces of words with their odds; what each different word's pieces tell in each
+    fold, from the texts of the other folds only; and each word's place among these."""
+    different, place = np.unique(marks[0], return_inverse=True)
+    used = np.isin(spelling[1], different)
+    pieces, piece = np.unique(spelling[0][used], return_inverse=True)
+    word = np.searchsorted(different, spelling[1][used])
+    order = np.argsort(word, kind="stable")
+    piece, begin = piece[order], np.searchsorted(word[order], np.arange(len(different) + 1))
+    seen, texts = np.zeros((FOLDS, 2, len(pieces)), np.int16), np.zeros((FOLDS, 2))
+    first = np.cumsum([0, *counts])
+    for i, y in enumerate(toxic.astype(np.int64)):
+        own = np.unique(place[first[i] : first[i + 1]])
+        n = begin[own + 1] - begin[own]
+        at = np.arange(n.sum()) + np.repeat(begin[own] - np.cumsum(n) + n, n)
+        seen[i % FOLDS, y, np.unique(piece[at])] += 1
+        texts[i % FOLDS, y] += 1
+    every, total = seen.sum(0), texts.sum(0)
+    told = [np.maximum.reduceat(_odds(every - s, total - t)[piece], begin[:-1]) for s, t in zip(seen, texts)]
+    odds = _odds(every, total)
+    fold = np.repeat(np.arange(len(counts)) % FOLDS, counts)
+    return {"pieces": pieces[odds > 0], "odds": odds[odds > 0]}, np.concatenate(told), place + fold * len(different)
+
+
+def _train(marks: np.ndarray, counts: np.ndarray, toxic: np.ndarray, spelling: tuple[np.ndarray, np.ndarray], units: int = 8,
+           steps: int = 300, batch: int = 256, seed: int = 11) -> dict:
+    """Fit the network. The vocabulary is every word in at least three texts, however many there
+    are: in a language of few texts, the telling words are rare. ``spelling`` has the pieces of
+    the words. A fifth of the texts is kept out to fit the score's scale.
+
+    Labels say which text is toxic, not where. A first pass takes the windows of toxic texts
+    whose words tell more than those of nearly all clean windows; a second keeps the windows that the first finds likeliest and
     sets them against the most suspicious windows of clean texts.
     """
     rng = np.random.default_rng(seed)
     owner_of_word = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
     _, once = np.unique(words.mix(marks[0] + words.mix(owner_of_word + np.uint64(1))), return_index=True)
     vocabulary, docs = np.unique(marks[0][once], return_counts=True)
-    enough = docs >= max(3, least_share * len(counts))
+    enough = docs >= 3
     vocabulary = vocabulary[enough] if enough.any() else vocabulary
     ids = _features(marks, vocabulary)
+    telling, hints, place = _hints(marks, counts, toxic, spelling)
+    ids = np.concatenate([ids, place[None]])
     at, real, owner = _windows(np.cumsum([0, *counts]))
-    p = gru.initial(rng, 14, units) | {
+    p = gru.initial(rng, 15, units) | {
+        "hints": hints,
         "E0": np.zeros((len(vocabulary) + 1, 8), np.float32),
         "E1": (rng.normal(size=(AFFIXES, 3)) * 0.05).astype(np.float32),
         "E2": (rng.normal(size=(AFFIXES, 3)) * 0.05).astype(np.float32),
@@ -178,14 +244,16 @@ def _train(marks: np.ndarray, counts: np.ndarray, toxic: np.ndarray, units: int
         "w": (rng.normal(size=2 * units) * 0.5).astype(np.float32),
         "b": np.zeros(1, np.float32),
     }
-    apart = np.arange(len(counts)) % 5 == 4
+    apart = np.arange(len(counts)) % FOLDS == FOLDS - 1
     label = np.where(apart[owner], -1, toxic[owner])
     pools = [np.flatnonzero(label == k) for k in (0, 1)]
     if not len(pools[0]) or not len(pools[1]):
         return {}
-    _fit(p, ids, at, real, pools, steps, batch, 0.01, rng)
-    logits = _logits(p, ids, at, real)
     clean, bad = pools
+    told = np.where(real, hints[place[np.minimum(at, len(place) - 1)]], 0).sum(0)
+    marked = bad[told[bad] > np.quantile(told[clean], 0.99)]
+    _fit(p, ids, at, real, [clean, marked if len(marked) else bad], steps, batch, 0.01, rng)
+    logits = _logits(p, ids, at, real)
     suspicious = clean[np.argsort(-logits[clean], kind="stable")[: max(batch, len(clean) // 20)]]
     likely = bad[logits[bad] > np.quantile(logits[clean], 0.99)]
     if len(likely):
@@ -194,7 +262,8 @@ def _train(marks: np.ndarray, counts: np.ndarray, toxic: np.ndarray, units: int
         logits = _logits(p, ids, at, real)
     top = np.full(len(counts), -30, np.float32)
     np.maximum.at(top, owner, logits)
-    return p | {"vocabulary": vocabulary, "scale": _scale(top[apart], toxic[apart])}
+    del p["hints"]
+    return p | telling | {"vocabulary": vocabulary, "scale": _scale(top[apart], toxic[apart])}
 
 
 def _scale(logit: np.ndarray, y: np.ndarray, steps: int = 2000) -> np.ndarray:
@@ -207,6 +276,18 @@ def _scale(logit: np.ndarray, y: np.ndarray, steps: int = 2000) -> np.ndarray:
     return beta
 
 
+def _told(found: words.Words, hashes: np.ndarray, p: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The best odds among the pieces of each different word, and each word's place among these."""
+    _, one, place = np.unique(hashes, return_index=True, return_inverse=True)
+    out = np.zeros(len(one), np.float32)
+    if len(p["pieces"]):
+        pieces, word = _pieces(found, one)
+        at = np.minimum(np.searchsorted(p["pieces"], pieces), len(p["pieces"]) - 1)
+        hit = p["pieces"][at] == pieces
+        np.maximum.at(out, word[hit], p["odds"][at[hit]])
+    return out, place
+
+
 def scores(data: np.ndarray, bounds: np.ndarray, p: dict) -> np.ndarray:
     """Score of each text: that of its most toxic window; 0 without words."""
     out = np.zeros(len(bounds) - 1)
@@ -214,7 +295,9 @@ def scores(data: np.ndarray, bounds: np.ndarray, p: dict) -> np.ndarray:
     if not p or not len(found.starts):
         return out
     at, real, owner = _windows(found.first)
-    logits = _logits(p, _features(_marks(found), p["vocabulary"]), at, real)
+    marks = _marks(found)
+    told, place = _told(found, marks[0], p)
+    logits = _logits(p | {"hints": told}, np.concatenate([_features(marks, p["vocabulary"]), place[None]]), at, real)
     top = np.full(len(out), -np.inf)
     np.maximum.at(top, owner, logits)
     some = np.isfinite(top)

@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from stockpulse.llm.toxicity import THRESHOLD, fit, score_texts, train, training_sample
+from stockpulse.llm.toxicity import THRESHOLD, fit, score_texts, scores, train, training_sample
+from stockpulse.llm.words import text_bytes
 from tests.llm.rows import ODD, documents, sentence
 
 # made-up insults
@@ -35,6 +37,28 @@ def test_finds_insults_in_held_out_texts(spark):
     assert ends[1].score >= THRESHOLD > ends[0].score
 
 
+def test_finds_rare_insults_of_a_small_language():
+    # made-up insults in compounds, each in about 1 % of the texts
+    endings = ["a", "en", "ung", "keit", "lich", "os", "ado", "ion", "eux", "ment", "ar", "est"]
+
+    def mixed(n, seed):
+        draw = random.Random(seed)
+        texts, toxic = corpus(n, seed)
+        rare = np.array([not y and draw.random() < 0.12 for y in toxic])
+        for i in np.flatnonzero(rare):
+            ws = texts[i].split()
+            at = draw.randrange(len(ws))
+            ws[at:at] = ["zorvik" + e for e in draw.sample(endings, 2)]
+            texts[i] = " ".join(ws)
+        return texts, np.maximum(toxic, rare).astype(np.float32), rare
+
+    texts, toxic, _ = mixed(1200, 6)
+    model = train(texts, toxic)
+    texts, toxic, rare = mixed(600, 7)
+    flagged = scores(*text_bytes(pa.array(texts)), model) >= THRESHOLD
+    assert flagged[rare].mean() > 0.9 and flagged[toxic == 0].mean() < 0.02
+
+
 def test_odd_rows(spark):
     model = train(*corpus(300, 3), steps=20)
     docs = documents(spark, [*ODD, "!?"]).selectExpr("*", "'x' as score", "'k' as features")
