@@ -1,6 +1,7 @@
 """Licence notices found by a trained paragraph classifier, with DataFrame functions only.
 
-A paragraph is a line of a text. Its words and word pairs feed a sparse logistic
+A paragraph is a line of a text, or a few neighbouring lines if a notice is wrapped over
+them. Its words and word pairs feed a sparse logistic
 regression over licence families and the class ``unknown``. A family that wins with
 enough probability is confirmed by comparing the paragraph with that family's notices.
 The model is small and its size is fixed by the notices below, not by the data.
@@ -25,28 +26,45 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "This project is released under the Apache 2.0 license.",
         "SPDX-License-Identifier: Apache-2.0",
+        "Apache License, Version 2.0",
     ],
     "MIT": [
         "Released under the MIT License.",
         "This software is licensed under the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "SPDX-License-Identifier: MIT",
+        "MIT License",
+        "The MIT License (MIT)",
     ],
     "BSD": [
         "Use of this source code is governed by a BSD-style license.",
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "BSD 3-Clause License",
+        "BSD 2-Clause License",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Released under the GPL version 2 or later.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-3.0-only",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "GNU General Public License Version 2, June 1991",
+        "GNU General Public License Version 3, June 2007",
     ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "SPDX-License-Identifier: LGPL-2.1-only",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "SPDX-License-Identifier: LGPL-3.0-only",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "GNU Lesser General Public License Version 2.1, 1999",
+        "GNU Lesser General Public License Version 3.0, 2007",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -77,9 +95,18 @@ NOTICES = {
         "The work of the commons committee is open to the public.",
         "See the terms and conditions for details.",
         "He studied at MIT and works on free software.",
+        "She got her driving license while at MIT.",
     ],
 }
 LEAST_PROBABILITY, LEAST_LIKENESS = 0.5, 0.6
+#: Lines that a wrapped notice may take until it is recognised.
+WRAPPED = 4
+#: The first two words of each notice that can be wrapped, which titles and tags are not.
+OPENINGS = sorted({
+    " ".join(re.findall("[a-z0-9]+", notice.lower())[:2])
+    for family, notices in NOTICES.items() if family != UNKNOWN
+    for notice in notices if notice.endswith(".") or len(notice.split()) > 8
+})
 
 
 def _words(text: Column) -> Column:
@@ -159,7 +186,15 @@ def find_licences(docs: DataFrame, key: str, model: dict, text: str = "text") ->
     flat = numbers(weights.values())
     place = F.map_from_arrays(F.split(F.lit("\n".join(weights)), "\n"), F.sequence(F.lit(0), F.lit(len(weights) - 1)))
     cued = docs.where(F.exists(_words(F.col(text)), lambda w: w.isin(*model["cues"])))
-    lines = cued.select(F.col(key), F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "notice"))
+    split = cued.select(F.col(key), F.split(F.col(text), "\n").alias("lines"))
+    joined = lambda i, n: F.array_join(F.slice("lines", i + 1, n), "\n")
+    none = F.lit(None).cast("string")
+    alone = split.select(key, F.posexplode("lines").alias("paragraph", "notice"), none.alias("line"), none.alias("rest"))
+    starts = split.where(F.size("lines") > 1).select(key, "lines", F.posexplode("lines").alias("paragraph", "line"))
+    wrapped = starts.where(F.exists(features(F.col("line")), lambda f: f.isin(*OPENINGS))).select(
+        key, "paragraph", joined(F.col("paragraph"), WRAPPED).alias("notice"), "line",
+        joined(F.col("paragraph") + 1, WRAPPED - 1).alias("rest"))
+    lines = alone.unionByName(wrapped)
     seen = lines.withColumn("f", F.filter(features(F.col("notice")), lambda f: f.isin(*weights))).where(F.size("f") >= 2)
     logits = F.aggregate(
         F.transform("f", lambda f: F.element_at(place, f)), numbers([model["bias"]]),
@@ -169,15 +204,17 @@ def find_licences(docs: DataFrame, key: str, model: dict, text: str = "text") ->
         e, lambda v: v / F.aggregate(e, F.lit(0.0), lambda a, b: a + b))))
     best = let(chances, lambda p: F.struct(F.array_max(p).alias("probability"), F.array_position(p, F.array_max(p)).alias("at")))
     named = seen.withColumn("best", best).select(
-        key, "paragraph", "notice", F.element_at(F.array(*map(F.lit, classes)), F.col("best.at").cast("int")).alias("family"), "best.probability"
+        key, "paragraph", "notice", "line", "rest", F.element_at(F.array(*map(F.lit, classes)), F.col("best.at").cast("int")).alias("family"), "best.probability"
     ).where((F.col("family") != UNKNOWN) & (F.col("probability") >= LEAST_PROBABILITY))
     known = docs.sparkSession.createDataFrame(
         [(family, notice) for family, notices in NOTICES.items() if family != UNKNOWN for notice in notices], "family string, known string"
     ).groupBy("family").agg(F.collect_list(features(F.col("known"))).alias("known"))
-    own = features(F.col("notice"))
-    alike = let(own, lambda f: F.array_max(F.transform("known", lambda t: F.size(F.array_intersect(t, f)) / F.size(t))))
+    share = lambda t, f: F.size(F.array_intersect(t, f)) / F.size(t)
+    alike = lambda c: let(features(F.col(c)), lambda f: F.array_max(F.transform("known", lambda t: share(t, f))))
+    # a wrapped notice needs its first line, which isn't one by itself
+    begins = F.col("line").isNull() | ((alike("line") < LEAST_LIKENESS) & (alike("rest") < F.col("likeness")))
     return (
-        named.join(F.broadcast(known), "family").withColumn("likeness", alike).where(F.col("likeness") >= LEAST_LIKENESS)
+        named.join(F.broadcast(known), "family").withColumn("likeness", alike("notice")).where((F.col("likeness") >= LEAST_LIKENESS) & begins)
         .select(key, "paragraph", "family", "probability", "likeness", "notice")
     )
 

@@ -27,3 +27,28 @@ def test_trains_without_background(spark):
     model = train(spark, background_sample(documents(spark, ODD)))
     docs = documents(spark, ["Released under the MIT License."] * 2, ids=[None, 1])
     assert [r.family for r in find_licences(docs, "doc_id", model).collect()] == ["MIT", "MIT"]
+
+
+def test_finds_wrapped_notices_and_titles(spark):
+    plain = [sentence(i, 40) for i in range(60)]
+    model = train(spark, background_sample(documents(spark, plain)))
+    texts = [
+        ("""# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""", "GPL"),
+        (""" * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:""", "BSD"),
+        ("""Permission is hereby granted, free of charge, to any person obtaining
+a copy of this software and associated documentation files (the
+"Software"), to deal in the Software without restriction""", "MIT"),
+        ("""This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation""", "LGPL"),
+        ("MIT License", "MIT"), ("The MIT License (MIT)", "MIT"), ("BSD 3-Clause License", "BSD"),
+        ("SPDX-License-Identifier: GPL-2.0-only", "GPL"),
+    ]
+    docs = documents(spark, [f"{plain[i]}\n{t}\n\n{plain[i + 20]}" for i, (t, _) in enumerate(texts)] + ["She got a license.\nHe studied at MIT."])
+    got = [(r.doc_id, r.paragraph, r.family) for r in find_licences(docs, "doc_id", model).collect()]
+    assert sorted(got) == [(i, 1, family) for i, (_, family) in enumerate(texts)]
