@@ -59,6 +59,21 @@ def test_finds_rare_insults_of_a_small_language():
     assert flagged[rare].mean() > 0.9 and flagged[toxic == 0].mean() < 0.02
 
 
+def test_reads_the_middle_of_words():
+    def inside(n, seed):
+        draw = random.Random(seed)
+        texts, toxic = corpus(n, seed)
+        letters = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=4))
+        # a made-up insult within words that are all different
+        texts = [" ".join(letters() + "grubnak" + letters() if w in INSULTS else w for w in t.split()) for t in texts]
+        return texts, toxic
+
+    model = train(*inside(1200, 8))
+    texts, toxic = inside(400, 9)
+    flagged = scores(*text_bytes(pa.array(texts)), model) >= THRESHOLD
+    assert flagged[toxic == 1].mean() > 0.9 and flagged[toxic == 0].mean() < 0.02
+
+
 def test_odd_rows(spark):
     model = train(*corpus(300, 3), steps=20)
     docs = documents(spark, [*ODD, "!?"]).selectExpr("*", "'x' as score", "'k' as features")
