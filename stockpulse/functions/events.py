@@ -16,31 +16,38 @@ _PARSE_SCHEMA = T.StructType(
 )
 
 
-def is_json_object(value: Column) -> Column:
-    """True when ``value`` is one complete JSON object, false otherwise.
+#: What the parser takes beyond JSON by default.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    Parsers stop at the end of the first value, so the text is parsed as the
-    first item of an array and its length must be found as the second. Single
-    quotes, repeated keys and anything before or after the object are rejected.
+
+def parse_event(value: Column, fail_fast: bool = False) -> Column:
+    """The value parsed once, for ``is_event`` and ``event_field(parsed[0], ...)``.
+
+    A parser stops at the end of the first JSON value, whatever follows. So the text is
+    parsed as the first item of an array whose second item holds the text's own hash: only
+    one complete JSON object leaves exactly these two.
     """
-    size = F.length(value)
-    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), size, F.lit("]")))
-    whole = F.try_variant_get(pair, "$[1]", "int") == size
-    return F.json_object_keys(value).isNotNull() & F.coalesce(whole, F.lit(False))
-
-
-def decode_event(value: Column, fail_fast: bool = False) -> Column:
-    """The value parsed once with the 14-field event schema.
-
-    Fields are matched by exact name; extra fields are ignored. Values that
-    are not a JSON object decode to all-null fields. Number fields parse
-    strictly (a quoted number or a fraction in an integer field gives null).
-    Text fields parse as variants, so their JSON type survives the parse;
-    take every field through ``event_field``, which applies the type rule to
-    them. With ``fail_fast`` the parse fails instead on any number field that
-    does not decode cleanly.
+    seal = F.concat(F.lit(',{"order_id":'), F.xxhash64(value), F.lit("}]"))
+    options = _STRICT | {"mode": "FAILFAST" if fail_fast else "PERMISSIVE"}
+    return F.from_json(F.concat(F.lit("["), value, seal), T.ArrayType(_PARSE_SCHEMA), options)
+
+
+def is_event(parsed: Column, value: Column) -> Column:
+    """True when ``value`` is one complete JSON object, false otherwise; of a repeated key,
+    the last value counts."""
+    sealed = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["order_id"] == F.xxhash64(value))
+    return F.coalesce(sealed & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def decode_event(value: Column) -> Column:
+    """The struct of the 14 event fields of a value known to be one JSON object.
+
+    Fields are matched by exact name; extra fields are ignored. Number fields parse
+    strictly (a quoted number or a fraction in an integer field gives null). Text fields
+    parse as variants, so their JSON type survives the parse; take every field through
+    ``event_field``, which applies the type rule to them.
     """
-    return F.from_json(value, _PARSE_SCHEMA, {"mode": "FAILFAST" if fail_fast else "PERMISSIVE"})
+    return F.from_json(value, _PARSE_SCHEMA)
 
 
 def event_field(event: Column, name: str, fail_fast: bool = False) -> Column:

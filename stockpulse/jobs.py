@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.functions import dates
-from stockpulse.plans import aggregates, dashboard, dimensions, forecast, inventory, lines, quality, topic
+from stockpulse.plans import aggregates, dashboard, dimensions, forecast, inventory, lines, planning, quality, sales, topic
 from stockpulse.session import checkpoint_root, job_folder
 from stockpulse.sources.tables import read_table, table_path
 from stockpulse.streaming import jobs as streams
@@ -173,6 +173,13 @@ def daily_aggregates_int_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.daily_aggregates_int_avg(countable_events(spark, data_dir))
 
 
+def topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the topic accounted for: counted, or why not."""
+    return aggregates.topic_audit(
+        _t(spark, data_dir, "order_messages"), _t(spark, data_dir, "product_catalog"), _t(spark, data_dir, "retailer_sites")
+    )
+
+
 def inventory_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.inventory_balance(
         topic.decode_orders(_t(spark, data_dir, "order_messages")), _t(spark, data_dir, "stock_snapshot")
@@ -235,17 +242,17 @@ def stream_inventory_last_write(spark: SparkSession, data_dir: str) -> DataFrame
     return _run(job, spark)
 
 
-def tail_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real-time order feed, run until it has caught up with the topic.
-
-    Follows the topic from its latest position (a file carrier starts from
-    the files it holds) and returns the valid orders appended to the feed.
-    Run it with a processing-time trigger (``streams.start_tail_orders``)
-    to keep following the topic.
-    """
-    folder = job_folder(spark, "tail_topic")
-    streams.start_tail_orders(spark, table_path(data_dir, "order_messages"), folder, available_now=True).awaitTermination()
-    return streams.read_feed(spark, folder)
+def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real-time dashboard's KPIs per hour of arrival, kept by a streaming job."""
+    job = streams.start_live_kpis(
+        spark,
+        table_path(data_dir, "order_messages"),
+        _t(spark, data_dir, "product_catalog"),
+        _t(spark, data_dir, "retailer_sites"),
+        job_folder(spark, "live_kpis"),
+        available_now=True,
+    )
+    return _run(job, spark)
 
 
 # --- data quality -------------------------------------------------------------
@@ -290,17 +297,17 @@ def order_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_view(spark: SparkSession, data_dir: str, countable: DataFrame | None = None) -> DataFrame:
-    """The order view without stock, over all counted events or those given."""
-    events = countable_events(spark, data_dir) if countable is None else countable
-    return dashboard.sales_view(
-        aggregates.daily_aggregates(events), _t(spark, data_dir, "retailer_sites"), _t(spark, data_dir, "product_catalog")
-    )
+def sales_view(spark: SparkSession, data_dir: str, daily: DataFrame | None = None) -> DataFrame:
+    """The order view without stock, over all daily aggregates or those given."""
+    rows = daily_aggregates(spark, data_dir) if daily is None else daily
+    return dashboard.sales_view(rows, _t(spark, data_dir, "retailer_sites"), _t(spark, data_dir, "product_catalog"))
 
 
 def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest 31 days of the sales view; older events are left out before they are aggregated."""
-    recent = dashboard.recent_days(countable_events(spark, data_dir), dates.day_key_date(F.col("ds")))
+    """The latest 31 days of the sales view. The topic is read once; the latest day is
+    looked up in the aggregates, which are much smaller."""
+    daily = _materialized(daily_aggregates(spark, data_dir))
+    recent = dashboard.recent_days(daily, dates.day_key_date(F.col("ds")))
     return sales_view(spark, data_dir, recent).select(*dashboard.RECENT_COLUMNS)
 
 
@@ -344,6 +351,13 @@ def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_view(_t(spark, data_dir, "view_requests"), sales_view(spark, data_dir))
 
 
+def sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales of every product and retailer, with the month before and the share."""
+    catalog = _t(spark, data_dir, "product_catalog")
+    monthly = _materialized(sales.monthly_sales(daily_aggregates(spark, data_dir), catalog))
+    return sales.sales_trends(monthly, catalog, _t(spark, data_dir, "retailer_sites"))
+
+
 # --- forecast -----------------------------------------------------------------
 
 
@@ -405,6 +419,32 @@ def run_forecast_service(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     return spark.read.parquet(f"{out_dir}/forecasts")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The forecast held against each series' last week: days to ``out_dir/days``, their
+    mean absolute error to ``out_dir/error``. Returns the days."""
+    out = out_dir or job_folder(spark, "backtest")
+    planning.forecast_backtest(planning.pair_demand(daily_aggregates(spark, data_dir))).write.mode("overwrite").parquet(f"{out}/days")
+    tested = spark.read.parquet(f"{out}/days")
+    planning.forecast_error(tested).write.mode("overwrite").parquet(f"{out}/error")
+    return tested
+
+
+def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error of the forecast over all days held out."""
+    out = job_folder(spark, "backtest")
+    forecast_backtest(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/error")
+
+
+def stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock position after next week's forecast demand, and whether to reorder."""
+    events = topic.decode_orders(_t(spark, data_dir, "order_messages"), ("item_quantity", *aggregates.KEY_FIELDS))
+    by_day = _materialized(
+        planning.ordered_by_day(events, _t(spark, data_dir, "product_catalog"), _t(spark, data_dir, "retailer_sites"))
+    )
+    return planning.stock_plan(by_day, _t(spark, data_dir, "stock_snapshot"))
+
+
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Register the store's tables and the derived tables as temporary views
     for ``spark.sql``: every table of the folder, ``daily_aggregates``,

@@ -9,6 +9,7 @@ per-module load flags.
 from __future__ import annotations
 
 import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,9 @@ from stockpulse import schemas
 from stockpulse.functions import address
 from stockpulse.operators.dedup import distinct_lines, keep_last
 from stockpulse.operators.keys import number_rows
-from stockpulse.session import checkpoint_root
 from stockpulse.plans.lines import DISTINCT_LINES_SQL, clean_zip_sql, first_product_rows, state_region_sql
+from stockpulse.session import checkpoint_root
+from stockpulse.sources.tables import read_if_written
 
 # Bootstrap order of the dimension modules (customers need locations,
 # inventory needs products and retailers).
@@ -209,15 +211,6 @@ where not exists (
 """
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def load_dimensions(
     spark: SparkSession, order_lines: DataFrame, load_marks: DataFrame, target_dir: str, seed: int = 0
 ) -> DataFrame:
@@ -240,7 +233,7 @@ def load_dimensions(
     driver.
     """
     marks_path = os.path.join(target_dir, "load_marks")
-    stored = _read_or_none(spark, marks_path)
+    stored = read_if_written(spark, marks_path)
     if stored is None:
         # First run on this target: start the flag table from the given flags.
         load_marks.select("module", "created").write.mode("append").parquet(marks_path)
@@ -253,7 +246,7 @@ def load_dimensions(
         flags.setdefault(m, False)
 
     def table(name: str) -> DataFrame | None:
-        return _read_or_none(spark, os.path.join(target_dir, name))
+        return read_if_written(spark, os.path.join(target_dir, name))
 
     shared: list[DataFrame] = []
 

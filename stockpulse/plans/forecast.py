@@ -155,7 +155,7 @@ def forecast_horizon(eligible: DataFrame, requests: DataFrame) -> DataFrame:
     return horizon.select(*SERIES, F.date_add("last_day", F.col("step")).alias("ds"), "step")
 
 
-def _whole_units(yhat):
+def whole_units(yhat):
     return F.when(yhat < 0, F.lit(0)).otherwise(F.floor(yhat)).cast("int")
 
 
@@ -175,7 +175,7 @@ def forecast_trend(demand: DataFrame, eligible: DataFrame, horizon: DataFrame) -
     )
     yhat = F.col("a") + F.col("b") * F.unix_date("ds").cast("double")
     out = horizon.join(fits, SERIES).select("request_id", "ds", "product_id", "retailer_id", yhat.alias("yhat"))
-    return out.withColumn("item_quantity", _whole_units(F.col("yhat")))
+    return out.withColumn("item_quantity", whole_units(F.col("yhat")))
 
 
 # Trend changepoints: at most this many, spread evenly over the observed
@@ -213,6 +213,27 @@ CHANGEPOINT_PENALTY = 10.0
 SEASON_PENALTY = 1.0
 
 
+def predict(days, units, ahead, first: float | None = None, last: float | None = None) -> np.ndarray:
+    """Fit the units of the given day numbers and predict those of the days ``ahead``.
+
+    The history spans ``first`` to ``last``, by default the least and greatest of ``days``.
+    Without any day, zeros are predicted.
+    """
+    day, y, future = (np.asarray(x, dtype=float) for x in (days, units, ahead))
+    if not len(day):
+        return np.zeros_like(future)
+    first = day.min() if first is None else first
+    span = max((day.max() if last is None else last) - first, 1.0)
+    scale = float(np.max(np.abs(y))) or 1.0
+    changes = _changepoints((day - first) / span)
+    x = _design(day, first, span, changes)
+    penalty = np.full(x.shape[1], SEASON_PENALTY)
+    penalty[:2] = TREND_PENALTY
+    penalty[2 : 2 + len(changes)] = CHANGEPOINT_PENALTY
+    beta = np.linalg.solve(x.T @ x + np.diag(penalty), x.T @ (y / scale))
+    return _design(future, first, span, changes) @ beta * scale
+
+
 def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
     """Fit one series (its daily rows) and predict its horizon days.
 
@@ -221,33 +242,15 @@ def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
     """
     keys = pdf.iloc[0]
     last = float(keys["last_day"])
-    duration = int(keys["duration"])
     obs = pdf[pdf["y"].notna()]
-    future = last + np.arange(1, max(duration, 0) + 1, dtype=float)
-    if obs.empty:
-        yhat = np.zeros_like(future)
-    else:
-        day = obs["day"].to_numpy(dtype=float)
-        y = obs["y"].to_numpy(dtype=float)
-        first = float(pdf["day"].min())
-        span = max(last - first, 1.0)
-        scale = float(np.max(np.abs(y))) or 1.0
-        changes = _changepoints((day - first) / span)
-        x = _design(day, first, span, changes)
-        penalty = np.full(x.shape[1], SEASON_PENALTY)
-        penalty[:2] = TREND_PENALTY
-        penalty[2 : 2 + len(changes)] = CHANGEPOINT_PENALTY
-        lhs = x.T @ x + np.diag(penalty)
-        rhs = x.T @ (y / scale)
-        beta = np.linalg.solve(lhs, rhs)
-        yhat = _design(future, first, span, changes) @ beta * scale
+    future = last + np.arange(1, max(int(keys["duration"]), 0) + 1, dtype=float)
     return pd.DataFrame(
         {
             "request_id": keys["request_id"],
             "product_id": keys["product_id"],
             "retailer_id": keys["retailer_id"],
             "day": future.astype("int64"),
-            "yhat": yhat,
+            "yhat": predict(obs["day"], obs["y"], future, float(pdf["day"].min()), last),
         }
     )
 
@@ -281,7 +284,7 @@ def forecast_demand(demand: DataFrame, eligible: DataFrame, requests: DataFrame)
         F.date_from_unix_date(F.col("day").cast("int")).alias("ds"),
         "product_id",
         "retailer_id",
-        _whole_units(F.col("yhat")).alias("item_quantity"),
+        whole_units(F.col("yhat")).alias("item_quantity"),
     )
 
 

@@ -6,15 +6,16 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockpulse import schemas
 from stockpulse.functions import dates, events
 from stockpulse.operators.keys import new_keys, number_rows
 from stockpulse.operators.dedup import distinct_lines
 from stockpulse.plans.lines import CUSTOMER_ADDRESS, ORDER_EVENTS_SQL, PARSED_LINES_SQL, order_events, readable_dates, with_retailer
+from stockpulse.sources.tables import read_if_written
 from stockpulse.sources.topic import KafkaTopic
 
 POSITION = ["topic_partition", "msg_offset"]
@@ -49,17 +50,15 @@ def decoded(records: DataFrame, fail_fast: bool = False) -> DataFrame:
     array). Filters on the decoded fields, which Catalyst would otherwise
     push below the projection by substituting the ``from_json`` call into
     every predicate, stay above the generator, so each record is parsed
-    once however many predicates later queries add.
+    once however many predicates later queries add. With ``fail_fast`` the
+    query fails on a value or field that does not decode cleanly.
     """
     value = F.col("msg_value")
-    parsed = F.struct(
-        events.is_json_object(value).alias("is_valid"), events.decode_event(value, fail_fast).alias("_e")
-    )
-    exploded = records.select(*records.columns, F.inline(F.array(parsed)))
-    fields = [
-        F.when(F.col("is_valid"), events.event_field(F.col("_e"), f, fail_fast)).alias(f) for f in schemas.EVENT_FIELDS
-    ]
-    return exploded.select(*records.columns, "is_valid", *fields)
+    parsed = records.select(*records.columns, F.inline(F.array(F.struct(events.parse_event(value, fail_fast).alias("_parsed")))))
+    is_valid = events.is_event(F.col("_parsed"), value)
+    event = F.when(is_valid, F.get("_parsed", F.lit(0)))
+    fields = [events.event_field(event, f, fail_fast).alias(f) for f in schemas.EVENT_FIELDS]
+    return parsed.select(*records.columns, is_valid.alias("is_valid"), *fields)
 
 
 def drain_topic(messages: DataFrame) -> DataFrame:
@@ -80,13 +79,9 @@ def decode_orders(messages: DataFrame, fields: Sequence[str] = tuple(schemas.EVE
 
 def order_rejects(messages: DataFrame) -> DataFrame:
     """Records whose value is null or not one JSON object, with the reason."""
-    recs = once_per_record(messages)
-    reason = F.when(F.col("msg_value").isNull(), F.lit("null value")).when(
-        ~events.is_json_object(F.col("msg_value")), F.lit("malformed json")
-    )
-    return recs.select(*POSITION, "msg_key", "msg_value", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    reason = F.when(F.col("msg_value").isNull(), "null value").otherwise("malformed json")
+    rejects = once_per_record(decoded(messages).where(~F.col("is_valid")))
+    return rejects.select(*POSITION, "msg_key", "msg_value", reason.alias("reason"))
 
 
 def message_keys_check(messages: DataFrame) -> DataFrame:
@@ -112,6 +107,10 @@ def new_products(messages: DataFrame, product_catalog: DataFrame) -> DataFrame:
     return new_keys(counts, product_catalog, "product_id")
 
 
+#: A message in a folder, and the name of the Kafka header with its number.
+SENT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+SEQ_HEADER = "seq"
+
 REPLAY_COLUMNS = ["seq", "msg_key", *schemas.EVENT_FIELDS]
 
 
@@ -150,6 +149,16 @@ def json_roundtrip(event_rows: DataFrame) -> DataFrame:
     return decoded_value.select("pos", *[events.event_field(F.col("_e"), f).alias(f) for f in schemas.EVENT_FIELDS])
 
 
+def sent_numbers(spark: SparkSession, out_dir: str, kafka: KafkaTopic | None = None) -> DataFrame:
+    """``seq`` of every message that the topic holds. A message carries its number: on
+    Kafka as a header, in a folder as a column."""
+    if kafka is not None:
+        number = F.filter("headers", lambda h: h["key"] == SEQ_HEADER)[0]["value"].cast("string").cast("long")
+        messages = spark.read.format("kafka").options(**kafka.options("earliest", "latest"), includeHeaders="true").load()
+        return messages.select(number.alias("seq"))
+    sent = read_if_written(spark, os.path.join(out_dir, "records"), SENT)
+    return spark.createDataFrame([], SENT).select("seq") if sent is None else sent.select("seq")
+
 
 def publish_replay(
     spark: SparkSession,
@@ -164,22 +173,24 @@ def publish_replay(
     Records go to Kafka (key = day number, value = event JSON with nulls
     written) or, without a topic, to ``out_dir/records/from=N`` where N is
     the first sequence number of this run. The position is written to
-    ``out_dir/replay_state`` only after the records are written, so no event is
-    lost. A rerun after a failure rewrites the same ``from=N`` folder; on Kafka it
-    sends again what the failed run had sent before its position was stored. Lines that cannot be sent (unreadable dates, no retailer
-    for the address) are written to ``out_dir/quarantine``. Returns the new
-    position (the largest sequence number sent). Read the position back with
-    ``max(num_sent)`` over ``out_dir/replay_state``.
+    ``out_dir/replay_state`` only after the records are, so a run that stops in between
+    leaves messages above the position. The next run finds them by the numbers they
+    carry and sends only what is missing: no event is lost or sent twice. Lines that
+    cannot be sent (unreadable dates, no retailer for the address) are written to
+    ``out_dir/quarantine``. Returns the new position (the largest sequence number sent).
+    Read the position back with ``max(num_sent)`` over ``out_dir/replay_state``.
     """
     sent = replay_state.select(F.coalesce(F.max("num_sent"), F.lit(0).cast("long"))).first()[0]
-    pending = replay_orders(order_lines, retailer_sites, replay_state)
-    records = replay_messages(pending)
+    due = replay_orders(order_lines, retailer_sites, replay_state)
+    found = sent_numbers(spark, out_dir, kafka).where(F.col("seq") > sent)
+    records = replay_messages(due.join(found, "seq", "left_anti"))
     if kafka is not None:
         opts = {"kafka.bootstrap.servers": kafka.bootstrap_servers, "topic": kafka.topic, **kafka.extra}
-        records.select("key", "value").write.format("kafka").options(**opts).save()
+        header = F.struct(F.lit(SEQ_HEADER).alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+        records.select("key", "value", F.array(header).alias("headers")).write.format("kafka").options(**opts).save()
     else:
-        records.write.mode("overwrite").parquet(os.path.join(out_dir, "records", f"from={sent + 1}"))
-    last = pending.select(F.max("seq")).first()[0] or sent
+        records.write.mode("append").parquet(os.path.join(out_dir, "records", f"from={sent + 1}"))
+    last = due.select(F.max("seq")).first()[0] or sent
     # The position only grows: each run appends its end position and readers
     # take the largest, so no earlier state is ever rewritten.
     state = spark.createDataFrame([(1, int(last))], schemas.REPLAY_STATE)
@@ -192,13 +203,9 @@ def publish_replay(
 def replay_position(spark: SparkSession, replay_state: DataFrame, out_dir: str) -> DataFrame:
     """One row with the position reached: the largest of ``replay_state`` and of what
     earlier runs stored in ``out_dir``, 0 if there is none."""
-    try:
-        stored = spark.read.schema(schemas.REPLAY_STATE).parquet(os.path.join(out_dir, "replay_state"))
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = replay_state.limit(0)
-    return replay_state.unionByName(stored).agg(F.coalesce(F.max("num_sent"), F.lit(0).cast("long")).alias("num_sent"))
+    stored = read_if_written(spark, os.path.join(out_dir, "replay_state"), schemas.REPLAY_STATE)
+    known = replay_state if stored is None else replay_state.unionByName(stored)
+    return known.agg(F.coalesce(F.max("num_sent"), F.lit(0).cast("long")).alias("num_sent"))
 
 
 def read_replay(spark: SparkSession, out_dir: str, after: int) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from stockpulse import jobs, schemas
 from stockpulse.functions import dates, events
 from stockpulse.operators.changelog import ChangelogTable
-from stockpulse.plans import dimensions
+from stockpulse.plans import dimensions, topic
 from stockpulse.sources.export import EXPORT_HEADER, read_export_csv
 from stockpulse.sources.tables import read_table
 from stockpulse.sources.topic import KafkaTopic
-from stockpulse.streaming.jobs import frozen_snapshot
+from stockpulse.streaming.jobs import kept_from_start
 
 
 def test_half_written_compaction_is_not_read(spark, tmp_path):
@@ -30,8 +30,8 @@ def test_half_written_compaction_is_not_read(spark, tmp_path):
 def test_unfinished_snapshot_is_written_again(spark, odd, tmp_path):
     stock = read_table(spark, odd, "stock_snapshot")
     os.makedirs(tmp_path / "snapshot/_temporary")
-    assert frozen_snapshot(spark, stock, str(tmp_path)).count() == stock.count()
-    assert frozen_snapshot(spark, stock.limit(0), str(tmp_path)).count() == stock.count()
+    assert kept_from_start(spark, stock, str(tmp_path), "snapshot").count() == stock.count()
+    assert kept_from_start(spark, stock.limit(0), str(tmp_path), "snapshot").count() == stock.count()
 
 
 def test_bootstrap_goes_on_after_any_module(spark, odd, tmp_path):
@@ -57,6 +57,20 @@ def test_registered_jobs_go_on_in_a_lasting_folder(spark, odd, tmp_path):
     assert {r.rows_written for r in jobs.load_dimensions(spark, odd, str(tmp_path / "dimensions")).collect()} == {0}
 
 
+def test_replay_stopped_before_its_position_was_stored(spark, odd, tmp_path):
+    lines, sites = read_table(spark, odd, "order_lines"), read_table(spark, odd, "retailer_sites")
+    none = spark.createDataFrame([], schemas.REPLAY_STATE)
+    due = topic.replay_orders(lines, sites, none)
+    # part of the messages got out, and no position was stored
+    topic.replay_messages(due.where("seq % 3 <> 0 and seq < 500")).write.parquet(str(tmp_path / "records/from=1"))
+    last = topic.publish_replay(spark, lines, sites, none, str(tmp_path))
+    sent = spark.read.parquet(str(tmp_path / "records"))
+    assert sent.agg(F.count("seq"), F.count_distinct("seq"), F.max("seq")).first() == (last, last, last)
+    state = topic.replay_position(spark, none, str(tmp_path))
+    assert topic.publish_replay(spark, lines, sites, state, str(tmp_path)) == last
+    assert spark.read.parquet(str(tmp_path / "records")).count() == last
+
+
 def test_export_columns_are_found_by_name(spark, tmp_path):
     # an invented line, with columns that the table lacks and in another order
     header = ["Benefit per order", *reversed(EXPORT_HEADER.values()), "Product Image"]
@@ -68,8 +82,9 @@ def test_export_columns_are_found_by_name(spark, tmp_path):
 
 def test_only_one_complete_json_object_counts(spark):
     good = ['{"order_id":1}', ' {"a":{"b":[1,"}"]}}\n', "{}"]
-    bad = ['{"order_id":1}{"order_id":2}', '{"order_id":1} junk}', "{'order_id': 5}", '{"a":1},{"b":2}', '{"a":1}]', '{"a":1', "[1]", "1", "", None]
-    rows = spark.createDataFrame([(v,) for v in good + bad], "v string").select("v", events.is_json_object(F.col("v")).alias("ok")).collect()
+    bad = ['{"order_id":1}{"order_id":2}', '{"order_id":1} junk}', "{'order_id': 5}", '{"a":1},{"b":2}', '{"a":1}]', '{"a":1', "[1]", "1", "null", "", None, '{"order_id":5},17', '{"order_id":5},{"order_id":17}', '{"order_id":NaN}']
+    parsed = events.parse_event(F.col("v"))
+    rows = spark.createDataFrame([(v,) for v in good + bad], "v string").select("v", events.is_event(parsed, F.col("v")).alias("ok")).collect()
     assert {r.v for r in rows if r.ok} == set(good)
 
 
