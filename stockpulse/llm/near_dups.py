@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import words
@@ -31,6 +31,8 @@ SHINGLE, SIMILARITY = 5, 0.75
 K = 64
 #: Documents of a block, by sketch and by text; a task holds two blocks.
 SKETCHES, TEXTS = 2048, 512
+#: Shingles that fill a block of texts, however few documents they come from.
+BLOCK_SHINGLES = 1 << 19
 _TOP = np.uint64(2**64 - 1)
 
 
@@ -111,11 +113,11 @@ def _links(tiled: DataFrame, compare) -> DataFrame:
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
 
 
-def _tiles(members: DataFrame, group: str, block: int) -> DataFrame:
+def _tiles(members: DataFrame, group: str, share: Column) -> DataFrame:
     """``id`` and ``tile``: groups of up to two blocks are a tile; larger ones are cut into
-    blocks and every two blocks make a tile."""
-    sizes = members.groupBy(group).agg(F.count("id").alias("n")).where("n > 1")
-    parts = F.when(F.col("n") <= 2 * block, 1).otherwise(F.ceil(F.col("n") / block)).cast("int")
+    blocks and every two blocks make a tile. ``share`` is the part of a block that a member fills."""
+    sizes = members.groupBy(group).agg(F.count("id").alias("n"), F.sum(share).alias("blocks")).where("n > 1")
+    parts = F.when(F.col("blocks") <= 2, 1).otherwise(F.ceil("blocks")).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: (j != F.col("own")) | (F.col("parts") == 1))
     return (
@@ -179,7 +181,9 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", similarity: f
     checkpoint_root(docs.sparkSession)
     slack = 4.5 * math.sqrt(similarity * (1 - similarity) / k)
     every = sketches(docs, key, text, n, k).checkpoint(eager=True)
-    sets = every.where("n_shingles > 0 and id is not null").groupBy("set").agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch"))
+    sets = every.where("n_shingles > 0 and id is not null").groupBy("set").agg(
+        F.min("id").alias("id"), F.any_value("sketch").alias("sketch"), F.any_value("n_shingles").alias("n_shingles")
+    )
     sets = sets.checkpoint(eager=True)
 
     # lists of the rarer values of each sketch, as many as leave no room for a missed link
@@ -193,10 +197,11 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", similarity: f
     # of lists with the same members one is enough
     lists = posts.groupBy("value").agg(F.count("id").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members")).where("n > 1")
     lists = lists.groupBy("n", "members").agg(F.min("value").alias("value")).select("value")
-    tiled = _tiles(posts.join(lists, "value", "left_semi"), "value", SKETCHES).join(sets.select("id", "sketch"), "id")
+    tiled = _tiles(posts.join(lists, "value", "left_semi"), "value", F.lit(1 / SKETCHES)).join(sets.select("id", "sketch"), "id")
     families = components(_links(tiled, lambda t: _sketch_links(t, k, similarity, slack)))
 
-    tiled = _tiles(families.select(F.col("node").alias("id"), "component"), "component", TEXTS)
+    members = families.select(F.col("node").alias("id"), "component").join(sets.select("id", "n_shingles"), "id")
+    tiled = _tiles(members, "component", 1 / F.lit(TEXTS) + F.col("n_shingles") / BLOCK_SHINGLES)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where(F.length("text") > 0)
     groups = components(_links(tiled.join(texts, "id"), lambda t: _exact_links(t, n, round(100 * similarity))))
 

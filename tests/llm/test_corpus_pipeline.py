@@ -9,7 +9,7 @@ INSULT = "you vilefoot grubnak"
 
 def test_every_stage_takes_effect(spark, tmp_path):
     draw = random.Random(6)
-    passage = sentence(77, 80)
+    passage = sentence(5000, 80)
     clean = [sentence(i, draw.randint(30, 120)) for i in range(700)]
     toxic = [f"{sentence(2000 + i, 40)} {INSULT} {sentence(3000 + i, 40)}" for i in range(300)]
     copies = [clean[0] + " end", clean[0], f"{sentence(4000, 60)} {passage}", f"{sentence(4001, 60)} {passage}"]
