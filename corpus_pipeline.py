@@ -29,11 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of the smallest id of each group, once; rows without an id all stay."""
+    """The document of the smallest id of each group; rows without an id all stay, and so do
+    all rows of an id that stays, as ids are unique in a sound table."""
     groups = near_dups.near_duplicates(docs, "doc_id")
     copies = groups.where("doc_id > component").select("doc_id")
-    named = docs.select(*COLUMNS).where("doc_id is not null")
-    return named.join(copies, "doc_id", "left_anti").distinct().unionByName(docs.select(*COLUMNS).where("doc_id is null"))
+    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti").select(*COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
