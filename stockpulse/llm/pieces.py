@@ -2,22 +2,28 @@
 
 The transducer is compiled from the model file: a normaliser that puts a blank in front
 and writes blanks as ``▁``, an arc for every piece, and byte arcs for characters without
-one. Composed with a text it spans all ways to cut the text into pieces. In a byte-pair
-model one piece may follow another only if merging the two texts would leave their border
-alone; such a step weighs nothing and any other step infinitely much. The shortest path in
-the tropical semiring (weights add along a path, the smallest wins) is then the model's own
-segmentation, as exactly one path has a finite weight.
-
-No piece reaches over a blank into the next word, so words are composed one by one and
-their paths remembered.
+one. Composed with a text it spans all ways to cut the text into pieces, and the shortest
+path in the tropical semiring (weights add along a path, the smallest sum wins) is the
+model's own segmentation:
+
+* in a unigram model a piece weighs what it is unlikely (its negative log probability);
+* in a byte-pair model a step from one piece to the next weighs nothing if merging the two
+  texts would leave their border alone, and infinitely much otherwise. Exactly one path is
+  then of finite weight.
+
+Arcs are made when the search gets to their state, the nearest state first and of equals the
+one furthest on. A text is first cut wherever no piece of the model reaches across, as before
+blanks and between letters and most signs. The stretches are composed one by one, and the
+paths of short ones remembered.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heappop, heappush, heappushpop
 from struct import pack
 
 import numpy as np
@@ -26,17 +32,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockpulse.llm.workers import tidy
 from stockpulse.sources.tables import table_path
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Paths of words and checks of neighbouring pieces that a task remembers.
-REMEMBERED = 1 << 19
+#: Steps between pieces and, twice over, paths of words that a task remembers; and the most
+#: characters of such a word.
+REMEMBERED, SHORT = 1 << 18, 32
+#: How much less likely than the rarest piece of a unigram model a character without piece is.
+UNKNOWN = 10
 
 
-def load_pieces(model_file: str | None = None) -> dict:
-    """What a byte-pair model file holds: pieces with their ids and merge scores, and byte ids.
-    The default is MODEL_FILE in the folder that the environment's TOKENIZER_DIR names."""
+def load_pieces(model_file: str | None = None, unigram: bool = False) -> dict:
+    """What a model file holds: pieces with their ids and scores, and byte ids. A score ranks
+    merges in a byte-pair model and is a log probability in a ``unigram`` model. The default is MODEL_FILE in the folder that the environment's TOKENIZER_DIR names."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
@@ -47,9 +57,27 @@ def load_pieces(model_file: str | None = None) -> dict:
         "scores": [model.get_score(i) for i in ids],
         "bytes": [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)],
         "size": len(ids),
+        "unigram": unigram,
     }
 
 
+def stretches(pieces: Iterable[str]) -> re.Pattern:
+    """Matches the stretches of a text that pieces don't reach out of: blanks, and characters
+    of one family. Two characters that stand side by side in a piece are of one family."""
+    family: dict[str, set[str]] = {}
+    for piece in pieces:
+        if BLANK in (inner := piece.lstrip(BLANK)):
+            return re.compile("(?s).+")  # a model with pieces of several words
+        if len(inner) > 1:
+            joined = set(inner)
+            for c in inner:
+                joined |= family.get(c, set())
+            family.update(dict.fromkeys(joined, joined))
+    families = sorted({id(f): f for f in family.values()}.values(), key=len, reverse=True)
+    runs = "".join(f"[{re.escape(''.join(sorted(f)))}]+|" for f in families)
+    return re.compile(f"(?s){BLANK}*(?:{runs}[^{BLANK}])|{BLANK}+")
+
+
 class Transducer:
     """Text to piece ids and back."""
 
@@ -60,14 +88,21 @@ class Transducer:
             if len(piece) > 2:
                 self.longer.setdefault(piece[:3], set()).add(len(piece))
         self.lengths: dict[str, list[int]] = {}
+        self.stretches = stretches(self.pieces)
         self.texts = [b""] * model["size"]
         for piece, i in self.pieces.items():
             self.texts[i] = piece.replace(BLANK, " ").encode()
         for b, i in enumerate(self.bytes):
             self.texts[i] = bytes([b])
         self.edge = lru_cache(None)(self._edge)
-        self.allowed = lru_cache(REMEMBERED)(self._allowed)
-        self.path = lru_cache(REMEMBERED)(self._path)
+        # single precision, as in the library: equal sums are common, and rounding decides between them
+        self.none = np.float32(0) if model["unigram"] else 0
+        self.rarity = {p: -np.float32(self.scores[i]) for p, i in self.pieces.items()} if model["unigram"] else {}
+        self.unlikely = max(self.rarity.values(), default=0) + UNKNOWN
+        self.steps: dict[str, dict[str, float]] = {}  # weights from each piece to the next
+        self.room = REMEMBERED
+        self.paths: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # goes when ``paths`` is full and takes its place
 
     def _merge(self, text: str) -> list[str]:
         """Merge neighbours, the best-scored result first, the leftmost of equals."""
@@ -96,7 +131,20 @@ class Transducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [*out, (parts[0], born, -float("inf"))]
 
-    def _allowed(self, left: str, right: str) -> bool:
+    def _weigh(self, known: dict[str, float], left: str, right: str) -> float:
+        """Weight of the step from one piece to the next, remembered in ``known``."""
+        if self.rarity:
+            weight = self.rarity[right]
+        else:
+            weight = 0 if not left or self._stays(left, right) else float("inf")
+        self.room -= 1
+        if self.room < 0:
+            self.steps.clear()
+            self.room = REMEMBERED
+        known[right] = weight
+        return weight
+
+    def _stays(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` gives the two back: no two parts that ever meet at
         the border merge before one of them goes. Where scores are equal, the order of the
         merges counts, and they are carried out."""
@@ -119,43 +167,65 @@ class Transducer:
     def _path(self, word: str) -> bytes:
         """Ids of the shortest path through a word, as packed 32-bit integers.
 
-        Only steps that weigh nothing are followed, the longest piece first. A place from
-        which the end can't be reached is left for good: the part of a path up to any place
-        is the only one of finite weight that leads there.
+        Arcs are weighed one at a time, the longest piece first; of equal ways to a place the
+        one with the longest last piece counts. A state is a place in the word with the piece that led there. Only the first, and so
+        the shortest, way to a place is followed: in a byte-pair model it is the only one, and
+        in a unigram model what follows doesn't depend on it.
         """
-        pieces, allowed, lengths, n = self.pieces, self.allowed, self.lengths, len(word)
-        path, dead, at, before = [], set(), 0, ""
-        while at < n:
-            head = word[at : at + 3]
-            for size in lengths[head] if head in lengths else self._lengths(head):
-                end = at + size
-                piece = word[at:end]
-                if end <= n and piece in pieces and end not in dead and (not before or allowed(before, piece)):
-                    before = piece
-                    break
+        pieces, steps, lengths, n, inf = self.pieces, self.steps, self.lengths, len(word), float("inf")
+        push, push_pop = heappush, heappushpop
+        done: set[int] = set()
+        # weight so far, the place negated, the arc to go on with, and the state: where the piece
+        # that led to the place begins, the piece, and the state before
+        heap: list[tuple] = []
+        so_far, at, arc, state = self.none, 0, 0, (0, "", None)
+        while at > -n:
+            place = -at
+            if arc or place not in done:
+                done.add(place)
+                before = state[1]
+                known = steps[before] if before in steps else steps.setdefault(before, {})
+                head = word[place : place + 3]
+                for size in (lengths[head] if head in lengths else self._lengths(head))[arc:]:
+                    arc += 1
+                    end = place + size
+                    piece = word[place:end]
+                    if end > n or piece not in pieces:
+                        continue
+                    step = known[piece] if piece in known else self._weigh(known, before, piece)
+                    if step < inf:
+                        push(heap, (so_far, at, arc, state))  # the other arcs weigh no less
+                        so_far, at, arc, state = push_pop(heap, (so_far + step, -end, 0, (place, piece, state)))
+                        break
+                else:
+                    if word[place] not in pieces:  # bytes, across which nothing merges
+                        push(heap, (so_far + self.unlikely, at - 1, 0, (place, "", state)))
+                    so_far, at, arc, state = heappop(heap)
             else:
-                end = at + 1
-                if word[at] in pieces:
-                    dead.add(at)
-                    at -= len(path.pop())
-                    before = path[-1] if path and path[-1] in pieces else ""
-                    continue
-                piece, before = word[at], ""  # bytes, across which nothing merges
-            path.append(piece)
-            at = end
+                so_far, at, arc, state = heappop(heap)
         ids: list[int] = []
-        for piece in path:
-            if piece in pieces:
-                ids.append(pieces[piece])
-            else:
-                ids += [self.bytes[b] for b in piece.encode()]
-        return pack(f"{len(ids)}i", *ids)
+        while state[2]:
+            begin, piece, state = state
+            ids += [pieces[piece]] if piece else [self.bytes[b] for b in reversed(word[begin].encode())]
+        return pack(f"{len(ids)}i", *ids[::-1])
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, np.int32)
-        words = re.findall(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n", BLANK + text.replace(" ", BLANK))
-        return np.frombuffer(b"".join(map(self.path, words)), np.int32)
+        words = self.stretches.findall(BLANK + text.replace(" ", BLANK))
+        out = list(map(self.paths.get, words))
+        if None in out:
+            out = [self._known(word) if ids is None else ids for word, ids in zip(words, out)]
+        return np.frombuffer(b"".join(out), np.int32)
+
+    def _known(self, word: str) -> bytes:
+        """The path of a word, remembered if the word is short."""
+        ids = self.paths.get(word) or self.older.get(word) or self._path(word)
+        if len(word) <= SHORT:
+            if len(self.paths) >= REMEMBERED:
+                self.older, self.paths = self.paths, {}
+            self.paths[word] = ids
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; bytes that are no UTF-8 become replacement characters."""
@@ -188,12 +258,10 @@ def encode_texts(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
                     "n_pieces": pa.array(np.diff(offsets), pa.int32()),
                     "restored": pa.array([net.decode(i) == (t or "") for i, t in zip(ids, texts)]),
                 })
-        for known in (net.edge, net.allowed, net.path):
-            known.cache_clear()  # the process may go on with other work, which needs the memory
 
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in docs.select(*kept).schema])
     schema = schema.add("pieces", T.ArrayType(T.IntegerType())).add("n_pieces", "integer").add("restored", "boolean")
-    return docs.select(*kept, F.col(text).alias("__text")).mapInArrow(run, schema)
+    return docs.select(*kept, F.col(text).alias("__text")).mapInArrow(tidy(run), schema)
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
