@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import gru, words
+from stockpulse.llm.workers import tidy
 from stockpulse.sources.tables import table_path
 
 UNDETERMINED = "und"
@@ -82,26 +83,26 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def probabilities(data: np.ndarray, bounds: np.ndarray, model: dict, length: int = 128) -> np.ndarray:
-    """Mean language probabilities of each text. Texts are read in blocks of
-    ``length`` bytes, side by side; every byte lies in one block."""
+def probabilities(data: np.ndarray, bounds: np.ndarray, model: dict, length: int = 128, batch: int = 4096) -> np.ndarray:
+    """Mean language probabilities of each text. Texts are read in blocks of ``length``
+    bytes, ``batch`` of them side by side; every byte lies in one block."""
     sizes = np.diff(bounds)
     blocks = -(-sizes // length)
-    owner = np.repeat(np.arange(len(sizes)), blocks)
-    nth = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    begin = bounds[:-1][owner] + nth * length
-    at = begin + np.arange(length)[:, None]
-    real = at < bounds[1:][owner]
-    ids = np.where(real, data[np.minimum(at, max(0, len(data) - 1))], PAD)
-    logits = np.repeat(model["b"][None, :, None], length, axis=0)
+    first = np.cumsum(blocks) - blocks
+    tables = {d: np.ascontiguousarray((model["E"] @ model[f"W{d}"] + model[f"c{d}"]).T) for d in "fb"}
     half = len(model["V"]) // 2
-    for i, d in enumerate("fb"):
-        table = np.ascontiguousarray((model["E"] @ model[f"W{d}"] + model[f"c{d}"]).T)
-        h = gru.states(lambda t, table=table: table.take(ids[t], axis=1), length, len(owner), model[f"U{d}"], d)
-        logits = logits + model["V"][i * half : (i + 1) * half].T @ h
-    each = np.einsum("tkb,tb->bk", _softmax(logits), real.astype(np.float32))
     out = np.zeros((len(sizes), len(model["langs"])))
-    np.add.at(out, owner, each)
+    for i in range(0, int(blocks.sum()), batch):
+        block = np.arange(i, min(i + batch, int(blocks.sum())))
+        owner = np.searchsorted(first + blocks, block, "right")
+        at = bounds[:-1][owner] + (block - first[owner]) * length + np.arange(length)[:, None]
+        real = at < bounds[1:][owner]
+        ids = np.where(real, data[np.minimum(at, len(data) - 1)], PAD)
+        logits = np.repeat(model["b"][None, :, None], length, axis=0)
+        for k, d in enumerate("fb"):
+            h = gru.states(lambda t, table=tables[d], ids=ids: table.take(ids[t], axis=1), length, len(owner), model[f"U{d}"], d)
+            logits = logits + model["V"][k * half : (k + 1) * half].T @ h
+        np.add.at(out, owner, np.einsum("tkb,tb->bk", _softmax(logits), real.astype(np.float32)))
     return out / np.maximum(sizes, 1)[:, None]
 
 
@@ -135,7 +136,7 @@ def identify(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
 
     read = docs.select(*kept, F.when(has_letter, F.col(text)).alias("__text"))
     schema = docs.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    known = read.where(F.col("__text").isNotNull()).mapInArrow(predict, schema)
+    known = read.where(F.col("__text").isNotNull()).mapInArrow(tidy(predict), schema)
     rest = read.where(F.col("__text").isNull()).select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     return known.unionByName(rest)
 

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from stockpulse.llm import words
 from stockpulse.llm.graph import components
+from stockpulse.llm.workers import tidy
 from stockpulse.session import checkpoint_root
 from stockpulse.sources.tables import table_path
 
 SHINGLE, SIMILARITY = 5, 0.75
 K = 64
 #: Documents of a block, by sketch and by text; a task holds two blocks.
-SKETCHES, TEXTS = 2048, 512
+SKETCHES, TEXTS = 2048, 2048
 #: Shingles that fill a block of texts, however few documents they come from.
 BLOCK_SHINGLES = 1 << 19
 _TOP = np.uint64(2**64 - 1)
@@ -64,7 +65,7 @@ def sketches(docs: DataFrame, key: str, text: str, n: int, k: int) -> DataFrame:
             })
 
     return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        sketch, "id long, n_shingles long, set binary, sketch array<long>"
+        tidy(sketch), "id long, n_shingles long, set binary, sketch array<long>"
     )
 
 
@@ -110,7 +111,7 @@ def _links(tiled: DataFrame, compare) -> DataFrame:
             if a:
                 yield pa.RecordBatch.from_pydict({"a": pa.array(ids[a]), "b": pa.array(ids[b])})
 
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
+    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(tidy(run), "a long, b long")
 
 
 def _tiles(members: DataFrame, group: str, share: Column) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpulse.llm import columns, words
+from stockpulse.llm.workers import tidy
 from stockpulse.session import checkpoint_root
 from stockpulse.sources.tables import table_path
 
@@ -249,20 +250,20 @@ def remove_repeats(docs: DataFrame, key: str, text: str = "text", length: int =
     """
     checkpoint_root(docs.sparkSession)
     keyed = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    marks = keyed.mapInArrow(_marks(length), "id long, n_words long, digest binary, anchors array<long>").checkpoint(eager=True)
+    marks = keyed.mapInArrow(tidy(_marks(length)), "id long, n_words long, digest binary, anchors array<long>").checkpoint(eager=True)
     firsts = marks.groupBy("digest").agg(F.min("id").alias("first"))
     marked = marks.join(firsts, "digest")
     posts = marked.where("id = first").select("id", F.explode("anchors").alias("anchor"))
     shared = posts.groupBy("anchor").agg(F.count("id").alias("n")).where("n > 1").checkpoint(eager=True)
     asked = posts.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("shared"))
-    passages = keyed.join(asked, "id").mapInArrow(_passages(length), "anchor long, id long, start long, words binary").checkpoint(eager=True)
+    passages = keyed.join(asked, "id").mapInArrow(tidy(_passages(length)), "anchor long, id long, start long, words binary").checkpoint(eager=True)
 
     # 0 parts: an automaton
     parts = F.when(F.col("n") > SHARD, F.ceil(F.col("n") / PART)).otherwise(0).cast("int")
     sized = passages.join(shared.select("anchor", parts.alias("parts")), "anchor")
     sized = sized.withColumn("part", F.explode(F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0)))))
     dealt = sized.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "id")
-    spans = dealt.mapInArrow(_repeats(length), "id long, start long, end long")
+    spans = dealt.mapInArrow(tidy(_repeats(length)), "id long, start long, end long")
     found = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     copy = (F.col("id") > F.col("first")) & (F.col("n_words") >= length)
     state = marked.groupBy("id").agg(F.max("n_words").alias("__n"), F.max(copy).alias("__copy")).join(found, "id", "left")
@@ -273,7 +274,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str = "text", length: int =
     read = read.join(state.withColumnRenamed("id", "__id"), "__id", "left")
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in docs.select(*kept).schema])
     schema = schema.add("__text", "string").add("n_words", "long").add("n_removed", "long")
-    done = read.mapInArrow(_cut(kept), schema).withColumnRenamed("__text", text)
+    done = read.mapInArrow(tidy(_cut(kept)), schema).withColumnRenamed("__text", text)
     return done.select(*[c for c in docs.columns if c not in results], *results)
 
 

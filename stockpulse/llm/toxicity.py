@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import gru, words
+from stockpulse.llm.workers import tidy
 from stockpulse.sources.tables import table_path
 
 WINDOW, STRIDE = 32, 16
@@ -322,7 +323,7 @@ def score_texts(docs: DataFrame, model: dict, text: str = "text", column: str =
             yield pa.RecordBatch.from_pydict(table)
 
     return docs.select(*kept, F.col(text).alias("__text")).mapInArrow(
-        predict, docs.select(*kept, F.lit(0.0).alias(column)).schema
+        tidy(predict), docs.select(*kept, F.lit(0.0).alias(column)).schema
     )
 
 
@@ -341,7 +342,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict:
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
     sample = training_sample(docs.where(~held_out()), labels.where(~held_out()))
-    found = sample.repartition(1).sortWithinPartitions("toxic", "doc_id").mapInArrow(learn, "model binary").collect()
+    found = sample.repartition(1).sortWithinPartitions("toxic", "doc_id").mapInArrow(tidy(learn), "model binary").collect()
     return pickle.loads(found[0].model) if found else {}
 
 
