@@ -85,8 +85,10 @@ def test_late_penalty_bounds(spark, sf001):
         (F.col("late_penalty") < F.col("late_risk")) | (F.col("late_penalty") > 5 * F.col("late_risk"))
     ).count()
     assert bad == 0
-    ratio = out.where("late_risk > 0").agg(F.avg(F.col("late_penalty") / F.col("late_risk"))).first()[0]
-    assert abs(ratio - 3) < 0.1
+    factor = F.col("late_penalty") / F.col("late_risk")
+    ratio, n, least, most = out.where("late_risk > 0").agg(F.avg(factor), F.count(factor), F.min(factor), F.max(factor)).first()
+    # factors are drawn afresh each time: their mean strays by its standard error, 4 / sqrt(12 n)
+    assert abs(ratio - 3) < 5 * 4 / (12 * n) ** 0.5 and least < 1.5 and most > 4.5
 
 
 def test_forecast_demand_rows(spark, sf001):
