@@ -1,7 +1,7 @@
 """Demand forecast per (request, product, retailer) series.
 
 All requests are answered in one distributed job: the history slice is cut
-with equi-joins on exploded id lists, daily demand is a grouped sum, the
+with equi-joins on the series asked for, daily demand is a grouped sum, the
 linear trend comes from ``regr_slope``/``regr_intercept`` aggregates, and the
 seasonal model is fitted per series inside ``applyInPandas`` (one small
 least-squares solve per series, grouped by the shuffle).
@@ -76,29 +76,36 @@ HISTORY_COLUMNS = [
 def history_slice(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """History rows of each valid request's products, retailers and dates.
 
-    The product list is exploded and joined on ``product_id`` with the date
-    bounds applied in the join; the retailer list is exploded and semi-joined
-    on ``(request_id, retailer_id)``. Both are equi-joins and no product ×
-    retailer pairs are generated.
+    The series that a request asks for are found first, then their rows in one join on
+    product and retailer. For each product of a request, either the request's retailers
+    are listed or those that sold the product, whichever are fewer, so neither a product
+    in many orders nor a request for everything multiplies rows. ``daily`` is read three
+    times. The history is sorted for its joins, as it may be too large to broadcast.
     """
     valid = validate_forecast_requests(requests).where("is_valid")
     lists = requests.select("request_id", "product_ids", "retailer_ids").join(
         valid.select("request_id", "start_date", "end_date"), "request_id"
     )
-    wanted_products = lists.select(
-        "request_id", "start_date", "end_date", F.explode(F.array_distinct("product_ids")).alias("product_id")
-    )
-    wanted_retailers = lists.select("request_id", F.explode(F.array_distinct("retailer_ids")).alias("retailer_id"))
-    hist = history(daily)
-    cond = [
-        hist.product_id == wanted_products.product_id,
-        hist.ds >= wanted_products.start_date,
-        hist.ds <= wanted_products.end_date,
-    ]
-    rows = hist.join(wanted_products, cond).select("request_id", *[hist[c] for c in HISTORY_COLUMNS])
-    return rows.join(wanted_retailers, ["request_id", "retailer_id"], "left_semi").select(
-        "request_id", *HISTORY_COLUMNS
+    retailers = lists.select("request_id", F.explode("retailer_ids").alias("retailer_id")).distinct()
+    sold = daily.select("product_id", "retailer_id").distinct()
+    sellers = sold.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_sellers"))
+    products = lists.select(
+        "request_id",
+        "start_date",
+        "end_date",
+        F.size("retailer_ids").alias("n_listed"),
+        F.explode(F.array_distinct("product_ids")).alias("product_id"),
+    ).join(sellers, "product_id")
+    wanted = ["request_id", "product_id", "retailer_id", "start_date", "end_date"]
+    by_list = products.where("n_listed <= n_sellers").join(retailers, "request_id").select(*wanted)
+    by_sales = (
+        products.where("n_listed > n_sellers")
+        .join(sold.hint("merge"), "product_id")
+        .join(retailers, ["request_id", "retailer_id"], "left_semi")
+        .select(*wanted)
     )
+    rows = history(daily).join(by_list.union(by_sales).hint("merge"), ["product_id", "retailer_id"])
+    return rows.where("ds between start_date and end_date").select("request_id", *HISTORY_COLUMNS)
 
 
 def history_joined(history_rows: DataFrame, product_catalog: DataFrame, retailer_sites: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@ output): their exact parts are checked against SQL or against each other,
 the open parts by their stated bounds."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockpulse import jobs, schemas
-from stockpulse.plans import dimensions, topic
+from stockpulse.plans import dimensions, forecast, topic
 from stockpulse.sources.tables import read_table
 from tests.oracle import duck, rows_equal
 
@@ -182,3 +183,21 @@ def test_jdbc_options():
     assert opts["dbtable"] == "daily_aggregates" and opts["user"] == "reader"
     with pytest.raises(ValueError):
         store.options("products", partition_column="product_id")
+
+
+def test_history_slice_by_list_and_by_sales(spark):
+    """Requests naming fewer retailers than sold a product, more of them, and unknown ones."""
+    columns = "ds string, product_id long, retailer_id long, order_status string, avg_real_shipping_days double, avg_scheduled_shipping_days double, avg_late_risk double, total_item_quantity int"
+    daily = spark.createDataFrame([(f"2017/01/0{d}", p, r, "A", 1.0, 1.0, 0.0, d) for d in (1, 2, 3) for p, r in ((1, 1), (1, 2), (1, 3), (2, 1))], columns)
+    asked = [(1, [1, 1], [2, 9], "2017-01-01", "2017-01-02", 7), (2, [2, 1, 8], [1, 1, 3, 9], "2017-01-02", "2017-01-02", 7), (3, [1], [1], "", "2017-01-02", 7)]
+    got = forecast.history_slice(spark.createDataFrame(asked, schemas.FORECAST_REQUESTS), daily).collect()
+    assert sorted((r.request_id, r.product_id, r.retailer_id, r.ds.day) for r in got) == [(1, 1, 2, 1), (1, 1, 2, 2), (2, 1, 1, 2), (2, 1, 3, 2), (2, 2, 1, 2)]
+
+
+@pytest.mark.parametrize("job", ["history_slice"])
+def test_history_is_not_broadcast(spark, tmp_path, monkeypatch, job):
+    for name in ("forecast_requests", "order_messages", "product_catalog", "retailer_sites"):
+        spark.createDataFrame([], schemas.TABLES[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(jobs, "_materialized", lambda df: df)
+    plan = getattr(jobs, job)(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[product_id#\d+L, retailer_id#\d+L\]", plan)
