@@ -5,10 +5,9 @@ from __future__ import annotations
 
 import sys
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions import dates
@@ -27,39 +26,52 @@ def pair_demand(daily: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR, "ds").agg(F.sum("total_item_quantity").cast("long").alias("y"))
 
 
-def _per_series(demand: DataFrame, model, schema: str) -> DataFrame:
-    """``model`` on the days of each series, given as ``day`` numbers and units ``y``.
+def _histories(demand: DataFrame) -> DataFrame:
+    """One row per series: ``history``, its days as ``day`` numbers with units ``y``, in order.
 
-    A series has one row per day at most, so a group is bounded by the length of the
-    history, however many orders it has.
+    A series has one entry per day at most, so a row is bounded by the length of the
+    history, however many orders the series has.
+    """
+    days = F.collect_list(F.struct(F.unix_date("ds").alias("day"), "y"))
+    return demand.groupBy(*PAIR).agg(F.sort_array(days).alias("history"))
+
+
+def _predicted(known: Column, ahead: Column) -> Column:
+    """The model's units for the day numbers ``ahead``, from the ``known`` days of the same row.
+
+    Rows reach Python in batches of many series, as most series are short.
     """
-    days = demand.select(*PAIR, F.unix_date("ds").alias("day"), "y")
     # Ship the model code with the task, so executors need not have this package installed.
     for module in (forecast.__name__, __name__):
         cloudpickle.register_pickle_by_value(sys.modules[module])
-    return days.groupBy(*PAIR).applyInPandas(model, schema)
+    return F.pandas_udf(_predict_each, "array<double>")(known["day"], known["y"], ahead)
 
 
-def _backtest(series: pd.DataFrame) -> pd.DataFrame:
-    """Forecast of the days with demand in the series' last week, from the days before."""
-    held_out = series["day"] > series["day"].max() - HELD_OUT_DAYS
-    known, hidden = series[~held_out], series[held_out]
-    if len(known) < 2:
-        return hidden.iloc[:0].assign(train_days=0, yhat=0.0)
-    return hidden.assign(train_days=len(known), yhat=forecast.predict(known["day"], known["y"], hidden["day"]))
+def _predict_each(days: pd.Series, units: pd.Series, ahead: pd.Series) -> pd.Series:
+    return pd.Series([forecast.predict(*series) for series in zip(days, units, ahead)], dtype=object)
 
 
 def forecast_backtest(demand: DataFrame) -> DataFrame:
-    """Forecast and demand of each series' last seven days, hidden from the model."""
-    tested = _per_series(demand, _backtest, "product_id long, retailer_id long, day int, y long, train_days long, yhat double")
-    predicted = forecast.whole_units(F.col("yhat")).cast("long")
-    return tested.select(
+    """Forecast and demand of each series' last seven days, hidden from the model.
+
+    Series with fewer than two days before those never reach the model.
+    """
+    last_known = F.element_at("history", -1)["day"] - HELD_OUT_DAYS
+    split = _histories(demand).select(
+        *PAIR,
+        F.filter("history", lambda d: d["day"] <= last_known).alias("known"),
+        F.filter("history", lambda d: d["day"] > last_known).alias("hidden"),
+    )
+    tested = split.where(F.size("known") >= 2).withColumn("yhat", _predicted(F.col("known"), F.col("hidden")["day"]))
+    days = tested.select(*PAIR, F.size("known").cast("long").alias("train_days"), F.explode(F.arrays_zip("hidden", "yhat")).alias("d"))
+    predicted = forecast.whole_units(F.col("d.yhat")).cast("long")
+    return days.select(
         *PAIR,
-        F.date_from_unix_date("day").alias("ds"),
+        F.date_from_unix_date("d.hidden.day").alias("ds"),
         "train_days",
-        F.col("y").alias("actual"),
+        F.col("d.hidden.y").alias("actual"),
         predicted.alias("predicted"),
-        F.abs(F.col("y") - predicted).alias("abs_error"),
+        F.abs(F.col("d.hidden.y") - predicted).alias("abs_error"),
     )
 
 
@@ -86,13 +98,13 @@ def ordered_by_day(events: DataFrame, product_catalog: DataFrame, retailer_sites
     return listed.select(*PAIR, F.when(F.col("known_product") & F.col("known"), F.col("ds")).alias("ds"), "units")
 
 
-def _next_week(series: pd.DataFrame) -> pd.DataFrame:
-    """Whole units forecast for the days after the series' last one."""
-    if len(series) < 2:
-        return series.iloc[:0].assign(forecast_units=0)[[*PAIR, "forecast_units"]]
-    ahead = series["day"].max() + np.arange(1, PLANNED_DAYS + 1)
-    units = np.floor(np.maximum(forecast.predict(series["day"], series["y"], ahead), 0)).sum()
-    return series.iloc[:1][PAIR].assign(forecast_units=int(units))
+def _next_week(demand: DataFrame) -> DataFrame:
+    """Whole units forecast for the days after each series' last one, for series of two days or more."""
+    last = F.element_at("history", -1)["day"]
+    ahead = F.sequence(last + 1, last + PLANNED_DAYS)
+    series = _histories(demand).where(F.size("history") >= 2).withColumn("yhat", _predicted(F.col("history"), ahead))
+    units = F.aggregate("yhat", F.lit(0.0), lambda total, y: total + F.floor(F.greatest(y, F.lit(0.0))))
+    return series.select(*PAIR, units.cast("long").alias("forecast_units"))
 
 
 def stock_plan(by_day: DataFrame, stock_snapshot: DataFrame) -> DataFrame:
@@ -103,7 +115,7 @@ def stock_plan(by_day: DataFrame, stock_snapshot: DataFrame) -> DataFrame:
     stock = inventory.apply_ordered(stock_snapshot, by_day.groupBy(*PAIR).agg(F.sum("units").alias("ordered")))
     stocked = by_day.where("ds is not null").join(stock_snapshot.select(*PAIR), PAIR, "left_semi")
     demand = stocked.groupBy(*PAIR, "ds").agg(F.sum("units").alias("y"))
-    ahead = _per_series(demand, _next_week, "product_id long, retailer_id long, forecast_units long")
+    ahead = _next_week(demand)
     left = F.greatest(F.col("quantity_on_hand") - F.coalesce("forecast_units", F.lit(0)), F.lit(0))
     projected = F.when(F.col("forecast_units").isNull(), F.col("quantity_on_hand")).otherwise(left).cast("long")
     planned = stock.join(ahead, PAIR, "left").withColumn("projected_quantity", projected)

@@ -46,6 +46,14 @@ def test_held_out_days_do_not_reach_the_model(spark):
     assert planning.forecast_backtest(_series(spark, [4] * 8)).count() == 0
 
 
+def test_series_reach_the_model_in_batches(spark):
+    lengths = {1: 1, 2: 8, 3: 9, 4: 30}
+    demand = spark.createDataFrame([(p, 5, d, 3) for p, n in lengths.items() for d in range(n)], "product_id long, retailer_id long, d int, y long")
+    tested = planning.forecast_backtest(demand.select("product_id", "retailer_id", F.date_from_unix_date("d").alias("ds"), "y"))
+    assert "FlatMapGroupsInPandas" not in tested._jdf.queryExecution().executedPlan().toString()
+    assert {(r.product_id, r.train_days) for r in tested.collect()} == {(3, 2), (4, 23)} and tested.count() == 14
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_stock_plan_agrees_with_stock_and_demand(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
