@@ -194,7 +194,7 @@ def test_history_slice_by_list_and_by_sales(spark):
     assert sorted((r.request_id, r.product_id, r.retailer_id, r.ds.day) for r in got) == [(1, 1, 2, 1), (1, 1, 2, 2), (2, 1, 1, 2), (2, 1, 3, 2), (2, 2, 1, 2)]
 
 
-@pytest.mark.parametrize("job", ["history_slice", "forecast_trend", "forecast_status"])
+@pytest.mark.parametrize("job", ["history_slice", "forecast_trend", "forecast_status", "demand_series"])
 def test_history_is_not_broadcast(spark, tmp_path, monkeypatch, job):
     for name in ("forecast_requests", "order_messages", "product_catalog", "retailer_sites"):
         spark.createDataFrame([], schemas.TABLES[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
