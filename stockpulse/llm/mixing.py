@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.llm.columns import count_words
+from stockpulse.session import job_folder
 from stockpulse.sources.tables import table_path
 
 #: Weights dealt to the sources in turn.
@@ -122,11 +123,32 @@ def mix(docs: DataFrame, key: str, source: str, size: str, **options) -> DataFra
     return taken.repartitionByRange("position", key).sortWithinPartitions("position", key)
 
 
-def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the mix takes from every document, and when."""
+def document_mix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the mix takes from every document, and when.
+
+    The mix itself, document ids in the order of training, is written to ``out_dir``; what
+    was taken is counted there. Texts are read once, to measure them.
+    """
+    out = out_dir or job_folder(spark, "mix")
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    planned = plan_mix(sized, "doc_id", "source", "size")
-    return planned.select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "source", "positions"
+    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row"))
+    sized.write.parquet(f"{out}/sizes")
+    sized = spark.read.parquet(f"{out}/sizes")
+    mix(sized, "doc_id", "source", "size").write.parquet(f"{out}/order")
+    taken = spark.read.parquet(f"{out}/order").groupBy("row").agg(
+        F.sum("size").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")
+    )
+    goal = targets(sized, "source", "size").withColumnRenamed("source", "of")
+    return (
+        sized.join(taken, "row", "left")
+        .join(F.broadcast(goal), F.col("source").eqNullSafe(F.col("of")))
+        .select(
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+            "source",
+            F.coalesce("positions", F.array().cast("array<double>")).alias("positions"),
+        )
     )

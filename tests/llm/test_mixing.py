@@ -41,6 +41,15 @@ def test_takes_what_the_targets_say(spark, tmp_path):
     assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
+def test_counts_what_the_written_order_of_training_holds(spark, tmp_path):
+    texts = [sentence(i, 1 + i % 9) for i in range(200)] + [None]
+    documents(spark, texts, sources=["src0"] * 50 + ["src1"] * 151).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = document_mix(spark, str(tmp_path), str(tmp_path / "mix")).collect()
+    order = spark.read.parquet(str(tmp_path / "mix/order")).select("doc_id", "position", F.input_file_name().alias("file")).collect()
+    in_order = [(r.position, r.doc_id) for r in sorted(order, key=lambda r: r.file.rsplit("/", 1)[1][:10])]
+    assert in_order == sorted((t, r.doc_id) for r in rows for t in r.positions) and len(rows) == 201
+
+
 def test_schedules_are_inverted(spark):
     shares = [i / 50 for i in range(51)]
     for schedule in (*SCHEDULES, (0.0, 1.0), (1.0, 0.0, 2.0), (2.0,) * 4):
