@@ -52,6 +52,9 @@ def test_series_reach_the_model_in_batches(spark):
     tested = planning.forecast_backtest(demand.select("product_id", "retailer_id", F.date_from_unix_date("d").alias("ds"), "y"))
     assert "FlatMapGroupsInPandas" not in tested._jdf.queryExecution().executedPlan().toString()
     assert {(r.product_id, r.train_days) for r in tested.collect()} == {(3, 2), (4, 23)} and tested.count() == 14
+    error = planning.forecast_error(tested)
+    assert "FlatMapGroupsInPandas" not in error._jdf.queryExecution().executedPlan().toString()
+    assert (error.first().days, error.first().mean_actual) == (14, 3)
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
