@@ -1,8 +1,9 @@
 """Date and time text handling.
 
-All parsing goes through ``try_make_timestamp_ntz`` on fields cut out by a
-strict pattern, so the result never depends on the session time zone and an
-impossible time (February 30th, hour 24) gives null instead of an error.
+Text must match a strict pattern. Times are then made by ``try_make_timestamp_ntz``
+from the fields cut out, and days by ``try_cast``, so the result never depends on the
+session time zone and an impossible time (February 30th, hour 24) gives null instead
+of an error.
 """
 
 from __future__ import annotations
@@ -54,17 +55,13 @@ def day_number(ts: Column) -> Column:
 
 def request_date(c: Column) -> Column:
     """Parse ``yyyy-MM-dd`` or ``yyyy/MM/dd``; null unless a real day."""
-    dash, slash = (F.to_date(_timestamp_ymd(c, p)) for p in REQUEST_PATTERNS)
-    return F.coalesce(dash, slash)
+    return F.coalesce(*[_day(c, p) for p in REQUEST_PATTERNS])
 
 
-def _timestamp_ymd(c: Column, pattern: str) -> Column:
-    y, mo, d = (_group(c, pattern, i) for i in (1, 2, 3))
-    return F.when(
-        c.rlike(pattern), F.try_make_timestamp_ntz(y, mo, d, F.lit(0), F.lit(0), F.lit(0))
-    )
+def _day(c: Column, pattern: str) -> Column:
+    return F.when(c.rlike(pattern), F.translate(c, "/", "-").try_cast("date"))
 
 
 def day_key_date(ds: Column) -> Column:
     """The ``yyyy/MM/dd`` day key of the aggregate table as a date."""
-    return F.to_date(_timestamp_ymd(ds, r"^(\d{4})/(\d{2})/(\d{2})\z"))
+    return _day(ds, r"^(\d{4})/(\d{2})/(\d{2})\z")

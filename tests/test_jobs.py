@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpulse import jobs, schemas
+from stockpulse.functions import dates
 from stockpulse.plans import dimensions, forecast, topic
 from stockpulse.sources.tables import read_table
 from tests.oracle import duck, rows_equal
@@ -201,3 +202,11 @@ def test_history_is_not_broadcast(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(jobs, "_materialized", lambda df: df)
     plan = getattr(jobs, job)(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"SortMergeJoin \[product_id#\d+L, retailer_id#\d+L\]", plan)
+
+
+def test_fields_asked_for_are_parsed_once(spark, tmp_path):
+    spark.createDataFrame([], schemas.ORDER_MESSAGES).write.parquet(str(tmp_path / "messages"))
+    orders = topic.decode_orders(spark.read.parquet(str(tmp_path / "messages")), ("order_date", "product_id"))
+    days = orders.where(dates.day_key_date(F.substring("order_date", 1, 10)).isNotNull())
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    assert "transaction_type" not in plan and plan.count("variant_get") == 1
