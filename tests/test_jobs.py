@@ -210,3 +210,11 @@ def test_fields_asked_for_are_parsed_once(spark, tmp_path):
     days = orders.where(dates.day_key_date(F.substring("order_date", 1, 10)).isNotNull())
     plan = days._jdf.queryExecution().optimizedPlan().toString()
     assert "transaction_type" not in plan and plan.count("variant_get") == 1
+
+
+@pytest.mark.parametrize("job", ["demand_series"])
+def test_forecasts_read_only_the_units_of_the_history(spark, sf001, monkeypatch, job):
+    written = jobs._materialized
+    monkeypatch.setattr(jobs, "_materialized", lambda df: df if "y" in df.columns else written(df))
+    plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "retailer_id" in plan and "avg_real_shipping_days" not in plan
