@@ -212,7 +212,7 @@ def test_fields_asked_for_are_parsed_once(spark, tmp_path):
     assert "transaction_type" not in plan and plan.count("variant_get") == 1
 
 
-@pytest.mark.parametrize("job", ["demand_series", "forecast_status"])
+@pytest.mark.parametrize("job", ["demand_series", "forecast_status", "forecast_trend"])
 def test_forecasts_read_only_the_units_of_the_history(spark, sf001, monkeypatch, job):
     written = jobs._materialized
     monkeypatch.setattr(jobs, "_materialized", lambda df: df if "y" in df.columns else written(df))
